@@ -20,3 +20,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when Spark finished writing the folder (its _SUCCESS marker is present)."""
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
