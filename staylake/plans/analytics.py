@@ -99,6 +99,14 @@ def guest_contact_duplicates(db: Tables) -> DataFrame:
             .filter(F.col("n_users") >= 2))
 
 
+GUEST_CONTACT_DUPLICATES_SQL = r"""
+WITH k AS (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, user_id
+           FROM users WHERE email IS NOT NULL)
+SELECT email_key, count(*) AS n_users, list_sort(list(user_id)) AS user_ids, min(user_id) AS first_user_id
+FROM k GROUP BY email_key HAVING count(*) >= 2
+"""
+
+
 @job
 def hotel_rating_summary(db: Tables) -> DataFrame:
     """Feedback count, mean rating and 1-5 histogram per branch, each feedback once per branch it reaches."""
@@ -255,6 +263,19 @@ def top_food_items_by_month(db: Tables, n: int = 5) -> DataFrame:
             .select("month", F.col("rank").cast("int").alias("rank"), "item", "times_ordered"))
 
 
+TOP_FOOD_ITEMS_BY_MONTH_SQL = r"""
+WITH o AS (SELECT DISTINCT order_id, created_at, order_details FROM food_order
+           WHERE created_at IS NOT NULL AND order_details IS NOT NULL),
+c AS (SELECT CAST(date_trunc('month', created_at) AS TIMESTAMP) AS month,
+             lower(regexp_replace(regexp_replace(order_details, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS item,
+             count(*) AS times_ordered
+      FROM o GROUP BY 1, 2)
+SELECT month, CAST(rank AS INTEGER) AS rank, item, times_ordered FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY times_ordered DESC, item) AS rank FROM c)
+WHERE rank <= 5
+"""
+
+
 @job
 def daily_occupancy(db: Tables, from_date: str = "2026-11-01", to_date: str = "2026-11-30") -> DataFrame:
     """Occupied bedrooms and occupancy share per branch and night, zeros included."""

@@ -24,6 +24,22 @@ def supervisor_chain(db: Tables) -> DataFrame:
             .select("user_id", F.col("root").alias("top_id"), F.col("depth").cast("int").alias("depth"), "in_cycle"))
 
 
+SUPERVISOR_CHAIN_SQL = """
+WITH RECURSIVE walk(start, node, depth, path, revisit) AS (
+  SELECT user_id, user_id, 0, [user_id], false FROM employee_details
+  UNION ALL
+  SELECT w.start, e.supervisor_id, w.depth + 1, list_append(w.path, e.supervisor_id),
+         list_contains(w.path, e.supervisor_id)
+  FROM walk w JOIN employee_details e ON e.user_id = w.node
+  WHERE e.supervisor_id IS NOT NULL AND NOT w.revisit)
+SELECT start AS user_id,
+       CASE WHEN bool_or(revisit) THEN NULL ELSE arg_max(node, depth) END AS top_id,
+       CAST(CASE WHEN bool_or(revisit) THEN NULL ELSE max(depth) END AS INTEGER) AS depth,
+       bool_or(revisit) AS in_cycle
+FROM walk GROUP BY start
+"""
+
+
 @job
 def guest_identity_clusters(db: Tables) -> DataFrame:
     """Accounts that are probably one person: linked by a normalised e-mail or an identical phone, transitively.
@@ -44,3 +60,18 @@ def guest_identity_clusters(db: Tables) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("user_id"), F.col("label").alias("cluster_id"), "cluster_size"))
+
+
+GUEST_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE u AS (
+  SELECT user_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, phone_number FROM users),
+links AS (
+  SELECT a.user_id AS src, b.user_id AS dst FROM u a JOIN u b ON a.email_key = b.email_key AND a.user_id <> b.user_id
+  UNION
+  SELECT a.user_id, b.user_id FROM u a JOIN u b ON a.phone_number = b.phone_number AND a.user_id <> b.user_id),
+reach(start, node) AS (
+  SELECT user_id, user_id FROM u
+  UNION
+  SELECT r.start, l.dst FROM reach r JOIN links l ON l.src = r.node)
+SELECT start AS user_id, min(node) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY start
+"""

@@ -333,3 +333,14 @@ def truncate_cascade(db: Tables, tables: Sequence[str] = ("reservation",), locat
               for t in TABLES if t not in emptied]
     zeros = db.spark.createDataFrame([(t, 0) for t in TABLES if t in emptied], "table_name string, n_rows bigint")
     return reduce(DataFrame.unionByName, counts, zeros)
+
+
+def _truncation_counts_sql(tables: Sequence[str]) -> str:
+    emptied = cascade_closure(list(tables))
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS n_rows" if t in emptied
+        else f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in TABLES)
+
+
+# Row counts after emptying reservation and everything that references it, as DuckDB SQL.
+TRUNCATE_RESERVATION_CASCADE_SQL = _truncation_counts_sql(("reservation",))
