@@ -109,9 +109,23 @@ def check_not_null(db: Tables) -> DataFrame:
 
 @job
 def check_foreign_keys(db: Tables) -> DataFrame:
-    """Reference values, over all fifteen declared references, that match no parent row."""
-    return _union([reference_violations(db[r.table], db[r.parent], r.table, r.column, r.parent_column, r.name)
-                   for r in REFERENCES])
+    """Reference values, over all fifteen declared references, that match no parent row.
+
+    The distinct values of every reference into one parent are unioned and
+    anti-joined with that parent's keys once.
+    """
+    parts = []
+    parents = sorted({(r.parent, r.parent_column) for r in REFERENCES})
+    for parent, parent_column in parents:
+        values = _union([
+            db[r.table].filter(F.col(r.column).isNotNull())
+            .groupBy(F.col(r.column).alias("_ref")).agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(r.table).alias("table_name"), F.lit(r.name).alias("constraint_name"), "_ref", "n_rows")
+            for r in REFERENCES if (r.parent, r.parent_column) == (parent, parent_column)])
+        keys = db[parent].select(F.col(parent_column).alias("_ref"))
+        parts.append(values.join(keys, "_ref", "left_anti")
+                     .select("table_name", "constraint_name", F.col("_ref").cast("string").alias("value"), "n_rows"))
+    return _union(parts)
 
 
 @job
@@ -143,10 +157,64 @@ CHECKS = (
 )
 
 
+def _row_candidates(df: DataFrame, table: str) -> DataFrame:
+    """One pass over a table: every (check, rule, value) a row may contribute, counted per value.
+
+    Primary-key and unique values are emitted for every row and kept when
+    shared; row-level rules (required, range, label, length) are emitted only
+    when broken. Each column is read once, whatever the number of rules on it.
+    """
+    cands: list[Column] = []
+
+    def emit(when: Column, check: str, rule: str, value: Column) -> None:
+        cands.append(F.when(when, F.struct(F.lit(check).alias("check"), F.lit(rule).alias("constraint_name"),
+                                           value.cast("string").alias("value"))))
+
+    key = PRIMARY_KEYS.get(table)
+    if key:
+        emit(F.lit(True), "primary_keys", "primary_key", F.col(key))
+    for t, rule, cols in UNIQUE_RULES:
+        if t == table:
+            present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+            emit(present, "unique", rule, F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
+    for c in REQUIRED.get(table, ()):
+        emit(F.col(c).isNull(), "not_null", "not_null", F.lit(c))
+    for t, rule, col, lo, hi in RANGES:
+        if t == table:
+            bad = F.lit(False)
+            if lo is not None:
+                bad = bad | (F.col(col) < lo)
+            if hi is not None:
+                bad = bad | (F.col(col) > hi)
+            emit(F.col(col).isNotNull() & bad, "ranges", rule, F.col(col))
+    for t, col, labels in ENUMS:
+        if t == table:
+            emit(F.col(col).isNotNull() & ~F.col(col).isin(*labels), "enums", f"enum:{col}", F.col(col))
+    for t, col, n in TEXT_LIMITS:
+        if t == table:
+            emit(F.length(rtrim_blanks(F.col(col))) > n, "type_bounds", f"varchar({n}):{col}", F.col(col))
+    if not cands:
+        return None
+    exploded = df.select(F.explode(F.filter(F.array(*cands), lambda x: x.isNotNull())).alias("v")).select("v.*")
+    counted = exploded.groupBy("check", "constraint_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    keyed = F.col("check").isin("primary_keys", "unique")
+    shared = (F.col("n_rows") > 1) | ((F.col("check") == "primary_keys") & F.col("value").isNull())
+    return (counted.filter(~keyed | shared)
+            .select("check", F.lit(table).alias("table_name"), "constraint_name", "value", "n_rows"))
+
+
 @job
 def integrity_report(db: Tables) -> DataFrame:
-    """All violations of all seven checks in one table, tagged by check."""
-    return _union([fn(db).select(F.lit(name).alias("check"), *VIOLATION_COLUMNS) for name, fn in CHECKS])
+    """All violations of all seven checks in one table, tagged by check.
+
+    Row-level and key rules are evaluated in one pass per table; references
+    are checked by anti-joins of distinct child values against parent keys.
+    """
+    tables = {t for t in PRIMARY_KEYS} | {t for t, *_ in RANGES} | {t for t, *_ in ENUMS} | {
+        t for t, *_ in TEXT_LIMITS} | set(REQUIRED) | {t for t, *_ in UNIQUE_RULES}
+    parts = [p for p in (_row_candidates(db[t], t) for t in sorted(tables)) if p is not None]
+    refs = check_foreign_keys(db).select(F.lit("foreign_keys").alias("check"), *VIOLATION_COLUMNS)
+    return _union(parts + [refs])
 
 
 def write_integrity_report(report: DataFrame, location: str, run_date: str | dt.date) -> None:
