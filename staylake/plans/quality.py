@@ -57,17 +57,6 @@ def not_null_violations(df: DataFrame, table: str, cols: tuple[str, ...]) -> Dat
                     "value", F.col("n_rows").cast("bigint").alias("n_rows")))
 
 
-def reference_violations(child: DataFrame, parent: DataFrame, table: str, column: str, parent_column: str,
-                         rule: str) -> DataFrame:
-    """Non-null reference values that match no parent key, with the child rows holding each."""
-    values = (child.filter(F.col(column).isNotNull())
-              .groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("n_rows")))
-    keys = parent.select(F.col(parent_column).alias("_ref"))
-    return (values.join(keys, "_ref", "left_anti")
-            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("constraint_name"),
-                    F.col("_ref").cast("string").alias("value"), "n_rows"))
-
-
 def range_violations(df: DataFrame, table: str, rule: str, column: str, low, high) -> DataFrame:
     col = F.col(column)
     bad = F.lit(False)
