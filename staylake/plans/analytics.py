@@ -403,3 +403,104 @@ SELECT a.room_id, a.hotel_id, a.reservation_id AS reservation_a, b.reservation_i
 FROM s a JOIN s b ON a.room_id = b.room_id AND a.reservation_id < b.reservation_id
 WHERE least(a.co, b.co) > greatest(a.ci, b.ci)
 """
+
+
+@job
+def revenue_per_available_room(db: Tables, from_month: str = "2024-01", to_month: str = "2026-12") -> DataFrame:
+    """RevPAR, ADR and occupancy per branch and month.
+
+    A live stay's cost is spread evenly over its room-nights (nights times its
+    distinct existing bedrooms); room revenue is the sum of those shares per
+    branch and month. Sold room-nights count each (room, night) once; available
+    room-nights are rooms times days in the month. ADR = revenue / sold,
+    RevPAR = revenue / available.
+    """
+    first, last = _month_bounds(from_month, to_month)
+    rooms = db.overnight_room.filter(F.col("hotel_id").isNotNull()).select("room_id", "hotel_id")
+    stays = live(db.reservation).filter(nights() > 0).select(
+        "reservation_id", "check_in_date", "check_out_date",
+        F.coalesce("total_cost", F.lit(0)).alias("total_cost"), nights().alias("n_nights"))
+    stay_room = (db.overnight_room_reservation.filter(F.col("room_id").isNotNull())
+                 .join(db.overnight_room.select("room_id"), "room_id").select("reservation_id", "room_id").distinct())
+    per_stay = stay_room.groupBy("reservation_id").agg(F.count(F.lit(1)).alias("n_rooms"))
+    share = (stays.join(per_stay, "reservation_id")
+             .withColumn("share", F.col("total_cost") / (F.col("n_nights") * F.col("n_rooms")).cast("decimal(20,0)")))
+    held = (held_nights(share, ["reservation_id", "share"], first, last)
+            .join(stay_room, "reservation_id").join(rooms, "room_id"))
+    month = F.trunc("night", "month").alias("month")
+    revenue = held.groupBy("hotel_id", month).agg(F.sum("share").alias("room_revenue"))
+    sold = (held.select("hotel_id", "room_id", "night").distinct()
+            .groupBy("hotel_id", month).agg(F.count(F.lit(1)).alias("sold")))
+    counts = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
+    grid = counts.select("hotel_id", "rooms",
+                         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    available = (F.col("rooms") * F.dayofmonth(F.last_day("month"))).cast("bigint")
+    out = (grid.join(sold, ["hotel_id", "month"], "left").join(revenue, ["hotel_id", "month"], "left")
+           .select("hotel_id", "month", available.alias("available"),
+                   F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"),
+                   F.coalesce("room_revenue", F.lit(0)).cast("decimal(20,2)").alias("room_revenue")))
+    return out.select("hotel_id", "month", "available", "sold", "room_revenue",
+                      (F.col("sold") / F.col("available")).alias("occupancy"),
+                      (F.col("room_revenue").cast("double") / F.col("sold")).alias("adr"),
+                      (F.col("room_revenue").cast("double") / F.col("available")).alias("revpar"))
+
+
+REVENUE_PER_AVAILABLE_ROOM_SQL = """
+WITH nights AS (SELECT CAST(d AS DATE) AS night FROM range(DATE '2024-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)),
+months AS (SELECT CAST(d AS DATE) AS month FROM range(DATE '2024-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(d)),
+rooms AS (SELECT room_id, hotel_id FROM overnight_room WHERE hotel_id IS NOT NULL),
+counts AS (SELECT hotel_id, count(*) AS rooms FROM rooms GROUP BY 1),
+stay_room AS (SELECT DISTINCT l.reservation_id, l.room_id FROM overnight_room_reservation l
+              JOIN overnight_room o ON o.room_id = l.room_id),
+per_stay AS (SELECT reservation_id, count(*) AS n_rooms FROM stay_room GROUP BY 1),
+s AS (SELECT r.reservation_id, CAST(r.check_in_date AS DATE) AS ci, CAST(r.check_out_date AS DATE) AS co,
+             coalesce(r.total_cost, 0) / ((CAST(r.check_out_date AS DATE) - CAST(r.check_in_date AS DATE)) * p.n_rooms)
+               AS share
+      FROM reservation r JOIN per_stay p ON p.reservation_id = r.reservation_id
+      WHERE r.status IN ('reserved', 'in process', 'terminated', 'completed')
+        AND CAST(r.check_out_date AS DATE) > CAST(r.check_in_date AS DATE)),
+held AS (SELECT ro.hotel_id, sr.room_id, n.night, s.share
+         FROM s JOIN nights n ON s.ci <= n.night AND n.night < s.co
+         JOIN stay_room sr ON sr.reservation_id = s.reservation_id JOIN rooms ro ON ro.room_id = sr.room_id),
+agg AS (SELECT hotel_id, CAST(date_trunc('month', night) AS DATE) AS month, sum(share) AS room_revenue,
+               count(DISTINCT (room_id, night)) AS sold FROM held GROUP BY 1, 2)
+SELECT c.hotel_id, m.month, c.rooms * day(last_day(m.month)) AS available, coalesce(a.sold, 0) AS sold,
+       CAST(coalesce(a.room_revenue, 0) AS DECIMAL(20,2)) AS room_revenue,
+       coalesce(a.sold, 0) / (c.rooms * day(last_day(m.month))) AS occupancy,
+       CAST(CAST(coalesce(a.room_revenue, 0) AS DECIMAL(20,2)) AS DOUBLE) / coalesce(a.sold, 0) AS adr,
+       CAST(CAST(coalesce(a.room_revenue, 0) AS DECIMAL(20,2)) AS DOUBLE) / (c.rooms * day(last_day(m.month))) AS revpar
+FROM counts c CROSS JOIN months m LEFT JOIN agg a ON a.hotel_id = c.hotel_id AND a.month = m.month
+"""
+
+
+@job
+def meeting_room_utilisation(db: Tables) -> DataFrame:
+    """Meeting-room bookings per branch and check-in month, with the share of the branch's rooms used.
+
+    Canceled stays are left out; a repeated link counts as one booking of
+    that room.
+    """
+    rooms = db.meeting_room.filter(F.col("hotel_id").isNotNull()).select("room_id", "hotel_id")
+    stays = db.reservation.filter(~F.col("status").eqNullSafe("canceled")).select(
+        "reservation_id", month_of("check_in_date").alias("month"))
+    booked = (db.meeting_room_reservation.filter(F.col("room_id").isNotNull()).distinct()
+              .join(stays, "reservation_id").join(rooms, "room_id"))
+    per_month = booked.groupBy("hotel_id", "month").agg(
+        F.count(F.lit(1)).alias("bookings"), F.countDistinct("room_id").alias("rooms_used"))
+    counts = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
+    return (per_month.join(counts, "hotel_id")
+            .select("hotel_id", "month", "bookings", "rooms_used", "rooms",
+                    (F.col("rooms_used") / F.col("rooms")).alias("utilisation")))
+
+
+MEETING_ROOM_UTILISATION_SQL = """
+WITH rooms AS (SELECT room_id, hotel_id FROM meeting_room WHERE hotel_id IS NOT NULL),
+counts AS (SELECT hotel_id, count(*) AS rooms FROM rooms GROUP BY 1),
+b AS (SELECT DISTINCT l.reservation_id, l.room_id FROM meeting_room_reservation l WHERE l.room_id IS NOT NULL),
+x AS (SELECT ro.hotel_id, CAST(date_trunc('month', r.check_in_date) AS TIMESTAMP) AS month, b.room_id
+      FROM b JOIN reservation r ON r.reservation_id = b.reservation_id JOIN rooms ro ON ro.room_id = b.room_id
+      WHERE r.status IS DISTINCT FROM 'canceled')
+SELECT x.hotel_id, x.month, count(*) AS bookings, count(DISTINCT x.room_id) AS rooms_used, c.rooms,
+       count(DISTINCT x.room_id) / c.rooms AS utilisation
+FROM x JOIN counts c ON c.hotel_id = x.hotel_id GROUP BY x.hotel_id, x.month, c.rooms
+"""

@@ -21,6 +21,7 @@ CASES = [
     (analytics.daily_occupancy, analytics.DAILY_OCCUPANCY_SQL),
     (analytics.occupancy_rate_by_hotel_month, analytics.OCCUPANCY_RATE_BY_HOTEL_MONTH_SQL),
     (analytics.double_booked_rooms, analytics.DOUBLE_BOOKED_ROOMS_SQL),
+    (analytics.meeting_room_utilisation, analytics.MEETING_ROOM_UTILISATION_SQL),
 ]
 
 
@@ -63,3 +64,19 @@ def test_top_items_by_month_match_pandas(spark, scale):
                 for r in top.itertuples()]
     actual = rows_of_spark(analytics.top_food_items_by_month(Tables.read(spark, folder)))
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_revenue_per_available_room_matches_sql_to_the_cent(spark, scale):
+    """Shares are exact decimals in Spark and doubles in DuckDB, so money may differ by rounding only."""
+    folder = data_dir(scale)
+    actual = {r[:2]: r[2:] for r in rows_of_spark(analytics.revenue_per_available_room(Tables.read(spark, folder)))}
+    expected = {r[:2]: r[2:] for r in rows_of_duck(duck(folder), analytics.REVENUE_PER_AVAILABLE_ROOM_SQL)}
+    assert actual.keys() == expected.keys()
+    for key, (available, sold, revenue, occupancy, adr, revpar) in expected.items():
+        got = actual[key]
+        assert got[:2] == (available, sold) and got[3] == occupancy
+        assert abs(got[2] - revenue) <= 0.011
+        if adr is not None:
+            assert abs(got[4] - adr) <= 1e-6 * max(1.0, abs(adr)) + 0.011 / max(sold, 1)
+        assert abs(got[5] - revpar) <= 1e-6 * max(1.0, abs(revpar)) + 0.011 / available
