@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +87,9 @@ def clean_and_load(db: Tables, output: str | None = None) -> DataFrame:
     stats = []
     for table in TABLES:
         raw = db[table]
-        rows = raw.dropDuplicates()
-        judged = first_broken_rule(table, rows, kept)
+        # Judged once, kept in memory or on local disk for the two writes and the counts;
+        # a lost block is recomputed from the plan.
+        judged = first_broken_rule(table, raw.dropDuplicates(), kept).persist(StorageLevel.MEMORY_AND_DISK)
         good = judged.filter(F.col("_rule").isNull()).drop("_rule")
         bad = judged.filter(F.col("_rule").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
@@ -95,9 +97,11 @@ def clean_and_load(db: Tables, output: str | None = None) -> DataFrame:
         good.write.mode("overwrite").parquet(table_path(clean_root, table))
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("table_name").parquet(os.path.join(out, "quarantine")))
+        counts = judged.agg(F.count(F.lit(1)).alias("distinct_rows"),
+                            F.count_if(F.col("_rule").isNull()).alias("kept")).first()
+        judged.unpersist()
         kept[table] = read_table(spark, clean_root, table)
         rows_in = raw.count()
-        distinct_rows = rows.count()
-        rows_kept = kept[table].count()
-        stats.append((table, rows_in, rows_in - distinct_rows, distinct_rows - rows_kept, rows_kept))
+        stats.append((table, rows_in, rows_in - counts["distinct_rows"], counts["distinct_rows"] - counts["kept"],
+                      counts["kept"]))
     return spark.createDataFrame(stats, STATS_SCHEMA)
