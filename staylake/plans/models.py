@@ -13,15 +13,18 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import DEFAULT_AS_OF, nights, parse_ts, ts_lit
 from staylake.functions.text import strip_space
 from staylake.operators.history import earlier_rows
+from staylake.operators.nights import held_nights
+from staylake.operators.reach import live
+from staylake.plans.analytics import guest_lifetime_value
 from staylake.sources import Tables, job
 from staylake.sources.storage import work_dir
 
@@ -175,9 +178,6 @@ def demand_forecast(db: Tables, as_of: str = DEFAULT_AS_OF, horizon_days: int =
     lead. The forecast never exceeds the branch's room count. A same-weekday
     mean of recent nights is returned alongside as a naive baseline.
     """
-    from staylake.operators.nights import held_nights
-    from staylake.operators.reach import live
-
     now = parse_ts(as_of)
     today = now.date()
     hist_first = today - dt.timedelta(weeks=history_weeks)
@@ -196,7 +196,6 @@ def demand_forecast(db: Tables, as_of: str = DEFAULT_AS_OF, horizon_days: int =
     history = sold.filter(F.col("night") < F.lit(today))
     by_lead = (history.groupBy("hotel_id", F.least(lead, F.lit(horizon_days)).alias("lead"))
                .agg(F.count(F.lit(1)).alias("n")))
-    from pyspark.sql import Window
     on_books_at = F.sum("n").over(Window.partitionBy("hotel_id").orderBy(F.desc("lead"))
                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     final = F.sum("n").over(Window.partitionBy("hotel_id"))
@@ -234,8 +233,6 @@ SEGMENT_FEATURES = ("stays", "nights", "spend", "avg_lead_days", "cancel_rate")
 
 def guest_profiles(db: Tables) -> DataFrame:
     """Per guest: stays, nights, de-duplicated spend, mean booking lead time and canceled share."""
-    from staylake.plans.analytics import guest_lifetime_value
-
     value = guest_lifetime_value(db).select("user_id", "stays", "nights", F.col("total").cast("double").alias("spend"))
     lead = F.datediff(F.col("check_in_date").cast("date"), F.col("created_at").cast("date"))
     habits = (db.reservation.filter(F.col("user_id").isNotNull()).groupBy("user_id")
@@ -250,8 +247,6 @@ def guest_segmentation(db: Tables, k: int = 5, model_path: str | None = None, se
 
     Saves the fitted pipeline and the clustering silhouette under ``model_path``.
     """
-    from pyspark.ml.evaluation import ClusteringEvaluator
-
     path = model_path or work_dir(db.spark, "guest_segmentation")
     profiles = guest_profiles(db)
     logged = profiles.select("user_id", *SEGMENT_FEATURES,

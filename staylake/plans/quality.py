@@ -193,12 +193,21 @@ def _row_candidates(df: DataFrame, table: str) -> DataFrame:
 
 
 @job
-def integrity_report(db: Tables) -> DataFrame:
+def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.date | None = None) -> DataFrame:
     """All violations of all seven checks in one table, tagged by check.
 
     Row-level and key rules are evaluated in one pass per table; references
     are checked by anti-joins of distinct child values against parent keys.
+    With ``output``, the report is stored under ``run_date`` (default today),
+    replacing only that date's rows, and the stored rows of that date are
+    returned.
     """
+    if output is not None:
+        day = run_date or dt.date.today()
+        write_integrity_report(integrity_report(db), output, day)
+        stored = db.spark.read.parquet(output)
+        day_lit = F.lit(day if isinstance(day, str) else day.isoformat()).cast("date")
+        return stored.filter(F.col("run_date") == day_lit).drop("run_date")
     tables = {t for t in PRIMARY_KEYS} | {t for t, *_ in RANGES} | {t for t, *_ in ENUMS} | {
         t for t, *_ in TEXT_LIMITS} | set(REQUIRED) | {t for t, *_ in UNIQUE_RULES}
     parts = [p for p in (_row_candidates(db[t], t) for t in sorted(tables)) if p is not None]

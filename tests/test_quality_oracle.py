@@ -1,5 +1,7 @@
 """Integrity checks against DuckDB SQL over the stored (dirty) tables."""
 
+import os
+
 import pytest
 
 from staylake.plans import quality
@@ -26,3 +28,14 @@ def test_check_matches_sql(spark, scale, check, sql):
     actual = rows_of_spark(check(Tables.read(spark, folder)))
     expected = rows_of_duck(duck(folder), sql)
     assert_same_rows(actual, expected)
+
+
+def test_report_is_stored_by_run_date_and_rerun_replaces_that_date(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "integrity")
+    dirty = Tables.read(spark, data_dir("odd"))
+    first = quality.integrity_report(dirty, output=out, run_date="2026-11-14").count()
+    quality.integrity_report(Tables.read(spark, data_dir("sf0.001")), output=out, run_date="2026-11-15")
+    again = quality.integrity_report(Tables.read(spark, data_dir("sf0.001")), output=out, run_date="2026-11-15")
+    stored = spark.read.parquet(out)
+    per_day = {str(r.run_date): r["count"] for r in stored.groupBy("run_date").count().collect()}
+    assert per_day == {"2026-11-14": first, "2026-11-15": again.count()}
