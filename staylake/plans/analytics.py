@@ -33,8 +33,8 @@ FROM employee_details GROUP BY hotel_id, role
 def length_of_stay_distribution(db: Tables) -> DataFrame:
     """Stays per number of nights (negative and zero kept), with each value's share of all stays."""
     per_value = db.reservation.groupBy(nights().alias("nights")).agg(F.count(F.lit(1)).alias("stays"))
-    # The total is taken over the aggregated rows: one per distinct nights value.
-    total = F.sum("stays").over(Window.partitionBy())
+    # The total is summed from the aggregated rows (one per distinct nights value) as a scalar subquery.
+    total = per_value.select(F.sum("stays")).scalar()
     return per_value.select("nights", "stays", (F.col("stays") / total).alias("share"))
 
 
