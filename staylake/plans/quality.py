@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.text import rtrim_blanks
-from staylake.schema import ENUMS, PRIMARY_KEYS, RANGES, REFERENCES, REQUIRED, TEXT_LIMITS, UNIQUE_RULES
+from staylake.schema import ENUMS, PRIMARY_KEYS, RANGES, REFERENCES, REQUIRED, TABLES, TEXT_LIMITS, UNIQUE_RULES
 from staylake.sources import Tables, job
 
 VIOLATION_COLUMNS = ("table_name", "constraint_name", "value", "n_rows")
@@ -146,18 +146,21 @@ CHECKS = (
 )
 
 
-def _row_candidates(df: DataFrame, table: str) -> DataFrame:
+def _table_candidates(df: DataFrame, table: str) -> DataFrame | None:
     """One pass over a table: every (check, rule, value) a row may contribute, counted per value.
 
     Primary-key and unique values are emitted for every row and kept when
     shared; row-level rules (required, range, label, length) are emitted only
-    when broken. Each column is read once, whatever the number of rules on it.
+    when broken; non-null references are emitted with their parent table for a
+    later anti-join. Each column is read once, whatever the number of rules on it.
     """
     cands: list[Column] = []
 
-    def emit(when: Column, check: str, rule: str, value: Column) -> None:
+    def emit(when: Column, check: str, rule: str, value: Column, parent: str | None = None) -> None:
+        ref = value.cast("bigint") if parent else F.lit(None).cast("bigint")
         cands.append(F.when(when, F.struct(F.lit(check).alias("check"), F.lit(rule).alias("constraint_name"),
-                                           value.cast("string").alias("value"))))
+                                           value.cast("string").alias("value"), ref.alias("ref"),
+                                           F.lit(parent).cast("string").alias("parent"))))
 
     key = PRIMARY_KEYS.get(table)
     if key:
@@ -182,22 +185,24 @@ def _row_candidates(df: DataFrame, table: str) -> DataFrame:
     for t, col, n in TEXT_LIMITS:
         if t == table:
             emit(F.length(rtrim_blanks(F.col(col))) > n, "type_bounds", f"varchar({n}):{col}", F.col(col))
+    for r in REFERENCES:
+        if r.table == table:
+            emit(F.col(r.column).isNotNull(), "foreign_keys", r.name, F.col(r.column), f"{r.parent}.{r.parent_column}")
     if not cands:
         return None
     exploded = df.select(F.explode(F.filter(F.array(*cands), lambda x: x.isNotNull())).alias("v")).select("v.*")
-    counted = exploded.groupBy("check", "constraint_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    keyed = F.col("check").isin("primary_keys", "unique")
-    shared = (F.col("n_rows") > 1) | ((F.col("check") == "primary_keys") & F.col("value").isNull())
-    return (counted.filter(~keyed | shared)
-            .select("check", F.lit(table).alias("table_name"), "constraint_name", "value", "n_rows"))
+    return (exploded.groupBy("check", "constraint_name", "value", "ref", "parent")
+            .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(table)))
 
 
 @job
 def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.date | None = None) -> DataFrame:
     """All violations of all seven checks in one table, tagged by check.
 
-    Row-level and key rules are evaluated in one pass per table; references
-    are checked by anti-joins of distinct child values against parent keys.
+    Each table is read once: its key, unique, row-level and reference
+    candidates are counted in one aggregation. Shared keys and unique values
+    are kept, broken row rules are kept as they are, and references are
+    anti-joined once against the keys of all parent tables together.
     With ``output``, the report is stored under ``run_date`` (default today),
     replacing only that date's rows, and the stored rows of that date are
     returned.
@@ -208,11 +213,14 @@ def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.d
         stored = db.spark.read.parquet(output)
         day_lit = F.lit(day if isinstance(day, str) else day.isoformat()).cast("date")
         return stored.filter(F.col("run_date") == day_lit).drop("run_date")
-    tables = {t for t in PRIMARY_KEYS} | {t for t, *_ in RANGES} | {t for t, *_ in ENUMS} | {
-        t for t, *_ in TEXT_LIMITS} | set(REQUIRED) | {t for t, *_ in UNIQUE_RULES}
-    parts = [p for p in (_row_candidates(db[t], t) for t in sorted(tables)) if p is not None]
-    refs = check_foreign_keys(db).select(F.lit("foreign_keys").alias("check"), *VIOLATION_COLUMNS)
-    return _union(parts + [refs])
+    counted = _union([c for c in (_table_candidates(db[t], t) for t in TABLES) if c is not None])
+    keyed = F.col("check").isin("primary_keys", "unique")
+    shared = (F.col("n_rows") > 1) | ((F.col("check") == "primary_keys") & F.col("value").isNull())
+    row_rules = counted.filter((F.col("check") != "foreign_keys") & (~keyed | shared))
+    parents = sorted({(r.parent, r.parent_column) for r in REFERENCES})
+    parent_keys = _union([db[p].select(F.lit(f"{p}.{c}").alias("parent"), F.col(c).alias("ref")) for p, c in parents])
+    unmatched = counted.filter(F.col("check") == "foreign_keys").join(parent_keys, ["parent", "ref"], "left_anti")
+    return row_rules.unionByName(unmatched).select("check", *VIOLATION_COLUMNS)
 
 
 def write_integrity_report(report: DataFrame, location: str, run_date: str | dt.date) -> None:
