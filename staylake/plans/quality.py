@@ -190,7 +190,7 @@ def _table_candidates(df: DataFrame, table: str) -> DataFrame | None:
             emit(F.col(r.column).isNotNull(), "foreign_keys", r.name, F.col(r.column), f"{r.parent}.{r.parent_column}")
     if not cands:
         return None
-    exploded = df.select(F.explode(F.filter(F.array(*cands), lambda x: x.isNotNull())).alias("v")).select("v.*")
+    exploded = df.select(F.explode(F.array(*cands)).alias("v")).filter(F.col("v").isNotNull()).select("v.*")
     return (exploded.groupBy("check", "constraint_name", "value", "ref", "parent")
             .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(table)))
 

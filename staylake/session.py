@@ -27,6 +27,9 @@ def recommended_settings(total_cores: int, shuffle_bytes: int = 0, target_partit
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Skip recording the Python call site of every column expression; plans with many
+        # expressions (the nightly integrity report) build noticeably faster.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
 
 
