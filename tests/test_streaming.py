@@ -47,7 +47,13 @@ def _two_waves(spark, root, scratch_dir, run):
 
 
 def test_monthly_revenue_stream_counts_every_row_once(spark, scratch_dir, landed):
-    result = _two_waves(spark, landed, scratch_dir, jobs.stream_monthly_revenue)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    _land(spark, landed, 0)
+    current = jobs.stream_monthly_revenue(spark, landed, out, ck)
+    after_first = revenue.monthly_totals(read_table(spark, landed, "payment"), read_table(spark, landed, "food_order"))
+    assert_same_rows(rows_of_spark(current), rows_of_spark(after_first))
+    _land(spark, landed, 1)
+    result = jobs.stream_monthly_revenue(spark, landed, out, ck)
     expected = revenue.monthly_totals(read_table(spark, landed, "payment"), read_table(spark, landed, "food_order"))
     assert_same_rows(rows_of_spark(result), rows_of_spark(expected))
 
