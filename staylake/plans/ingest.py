@@ -25,7 +25,7 @@ from staylake.operators.ids import consecutive_ids
 from staylake.schema import (DEFAULTS, ENUMS, NOW, PRIMARY_KEYS, RANGES, REFERENCES, REQUIRED, SCHEMAS,
                              SERIAL_IDS, TABLES, TEXT_LIMITS, UNIQUE_RULES, cascade_closure, columns)
 from staylake.sources import Tables, job
-from staylake.sources.storage import append_rows, empty_table, typed
+from staylake.sources.storage import append_rows, empty_table
 
 
 # ---------------------------------------------------------------- defaults and ids

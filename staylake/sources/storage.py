@@ -82,11 +82,5 @@ def empty_table(spark: SparkSession, location: str, table: str) -> None:
     spark.createDataFrame([], SCHEMAS[table]).write.mode("overwrite").parquet(table_path(location, table))
 
 
-def typed(df: DataFrame, table: str) -> DataFrame:
-    """Cast present columns to their declared types (null where a value does not convert)."""
-    fields = {f.name: f.dataType for f in SCHEMAS[table].fields}
-    return df.select(*[F.col(c).try_cast(fields[c]).alias(c) if c in fields else F.col(c) for c in df.columns])
-
-
 # The stored reservation rows, unchanged, as DuckDB SQL.
 RESERVATION_SCAN_SQL = "SELECT * FROM reservation"

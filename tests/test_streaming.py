@@ -5,9 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.plans import analytics, revenue
+from staylake.plans import revenue
 from staylake.schema import SCHEMAS
-from staylake.sources import Tables
 from staylake.sources.tables import read_table, table_path
 from staylake.streaming import jobs
 from tests.conftest import data_dir
