@@ -1,28 +1,30 @@
 """Per-guest running counts that stay balanced when one guest holds a large share of rows.
 
-A window partitioned by guest alone would send all of a hot guest's rows to
-one task. Instead rows are first counted per (guest, day) with map-side
-partial aggregation; a window over each guest's days (one row per day, not
-per booking) gives the count before each day; and a window partitioned by
-(guest, day) ranks rows within the day.
+A window partitioned by guest would send all of a hot guest's rows to one
+task, and so would one partitioned by (guest, day) when a corporate account
+checks in hundreds of rooms on the same day. Instead every row is numbered in
+one global order (guest, time, tie-break) with the distributed consecutive-id
+operator, whose range partitioning splits a hot guest across many tasks; a
+row's count of earlier rows is its number minus the first number of its
+guest, and that first number is a partial-aggregate minimum per guest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.operators.ids import consecutive_ids
+
 
 def earlier_rows(df: DataFrame, guest: str, ts: str, tiebreak: str, name: str) -> DataFrame:
-    """Add ``name``: how many rows of the same guest come strictly before this row by (ts, tiebreak)."""
-    day = F.col(ts).cast("date")
-    keyed = df.withColumn("_day", day)
-    per_day = keyed.groupBy(guest, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    before_day = (per_day.withColumn(
-        "_before", F.coalesce(F.sum("_n").over(
-            Window.partitionBy(guest).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .drop("_n"))
-    within = F.row_number().over(Window.partitionBy(guest, "_day").orderBy(F.col(ts), F.col(tiebreak))) - 1
-    return (keyed.join(before_day, [guest, "_day"], "left")
-            .withColumn(name, (F.coalesce("_before", F.lit(0)) + within).cast("bigint"))
-            .drop("_day", "_before"))
+    """Add ``name``: how many rows of the same guest come strictly before this row by (ts, tiebreak).
+
+    ``guest`` must be non-null.
+    """
+    numbered = consecutive_ids(df, [F.asc_nulls_last(guest), F.asc_nulls_last(ts), F.asc_nulls_last(tiebreak)],
+                               "_pos", F.lit(0).cast("bigint"))
+    first = numbered.groupBy(guest).agg(F.min("_pos").alias("_first"))
+    return (numbered.join(first, guest)
+            .withColumn(name, (F.col("_pos") - F.col("_first")).cast("bigint"))
+            .drop("_pos", "_first"))
