@@ -62,7 +62,10 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = freeze(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = freeze(nodes.select("node", F.col("node").alias("label")).distinct())
+    # Start each node at the smallest of itself and its neighbours, which settles star-shaped groups at once.
+    nearest = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near"))
+    labels = freeze(nodes.select("node").distinct().join(nearest, "node", "left")
+                    .select("node", F.least("node", F.coalesce("near", "node")).alias("label")))
     for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
