@@ -504,3 +504,36 @@ SELECT x.hotel_id, x.month, count(*) AS bookings, count(DISTINCT x.room_id) AS r
        count(DISTINCT x.room_id) / c.rooms AS utilisation
 FROM x JOIN counts c ON c.hotel_id = x.hotel_id GROUP BY x.hotel_id, x.month, c.rooms
 """
+
+
+@job
+def room_type_demand(db: Tables) -> DataFrame:
+    """Bookings, booked nights, revenue and canceled share per bedroom type and check-in month.
+
+    A stay counts once per distinct bedroom type it holds (types as stored,
+    null is a group); nights below zero count as zero. For setting prices by
+    room type.
+    """
+    types = (db.overnight_room_reservation.filter(F.col("room_id").isNotNull())
+             .join(db.overnight_room.select("room_id", "room_type"), "room_id")
+             .select("reservation_id", "room_type").distinct())
+    stays = db.reservation.select("reservation_id", month_of("check_in_date").alias("month"), "total_cost", "status",
+                                  F.greatest(nights(), F.lit(0)).alias("n"))
+    rows = types.join(stays, "reservation_id")
+    return (rows.groupBy("month", "room_type")
+            .agg(F.count(F.lit(1)).alias("bookings"), F.sum("n").cast("bigint").alias("nights"),
+                 F.sum("total_cost").alias("booked_value"),
+                 F.count_if(F.col("status") == "canceled").alias("canceled"))
+            .withColumn("cancel_rate", F.col("canceled") / F.col("bookings")))
+
+
+ROOM_TYPE_DEMAND_SQL = """
+WITH t AS (SELECT DISTINCT l.reservation_id, o.room_type FROM overnight_room_reservation l
+           JOIN overnight_room o ON o.room_id = l.room_id)
+SELECT CAST(date_trunc('month', r.check_in_date) AS TIMESTAMP) AS month, t.room_type, count(*) AS bookings,
+       CAST(sum(greatest(CAST(r.check_out_date AS DATE) - CAST(r.check_in_date AS DATE), 0)) AS BIGINT) AS nights,
+       CAST(sum(r.total_cost) AS DECIMAL(20,2)) AS booked_value,
+       count(*) FILTER (WHERE r.status = 'canceled') AS canceled,
+       (count(*) FILTER (WHERE r.status = 'canceled')) / count(*) AS cancel_rate
+FROM t JOIN reservation r ON r.reservation_id = t.reservation_id GROUP BY 1, 2
+"""

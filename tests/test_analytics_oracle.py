@@ -22,6 +22,7 @@ CASES = [
     (analytics.occupancy_rate_by_hotel_month, analytics.OCCUPANCY_RATE_BY_HOTEL_MONTH_SQL),
     (analytics.double_booked_rooms, analytics.DOUBLE_BOOKED_ROOMS_SQL),
     (analytics.meeting_room_utilisation, analytics.MEETING_ROOM_UTILISATION_SQL),
+    (analytics.room_type_demand, analytics.ROOM_TYPE_DEMAND_SQL),
 ]
 
 
