@@ -537,3 +537,52 @@ SELECT CAST(date_trunc('month', r.check_in_date) AS TIMESTAMP) AS month, t.room_
        (count(*) FILTER (WHERE r.status = 'canceled')) / count(*) AS cancel_rate
 FROM t JOIN reservation r ON r.reservation_id = t.reservation_id GROUP BY 1, 2
 """
+
+
+@job
+def feedback_topics(db: Tables, n: int = 5) -> DataFrame:
+    """Most mentioned complaint and praise sentences per branch, month and band.
+
+    Reviews rated 1-2 are complaints and 4-5 praise. Each whole review text
+    is split into sentences at ``.``, ``!`` and ``?``; a sentence is trimmed,
+    its white space collapsed and lower-cased, and counts once per review
+    however often the review repeats it. A review belongs to every branch its
+    stay reaches and to the month it was written. Returns the ``n`` most
+    mentioned sentences per (hotel_id, month, band), ties by sentence.
+    """
+    band = F.when(F.col("rating").between(1, 2), "complaint").when(F.col("rating").between(4, 5), "praise")
+    reviews = (db.feedback.filter(F.col("feedback_response").isNotNull() & F.col("created_at").isNotNull())
+               .select("feedback_id", "reservation_id", month_of("created_at").alias("month"), band.alias("band"),
+                       "feedback_response")
+               .filter(F.col("band").isNotNull()))
+    sentences = (reviews.select("feedback_id", "reservation_id", "month", "band",
+                                F.explode(F.split("feedback_response", "[.!?]+")).alias("s"))
+                 .select("feedback_id", "reservation_id", "month", "band", item_key(F.col("s")).alias("phrase"))
+                 .filter(F.col("phrase") != "")
+                 .distinct())
+    reach = stay_hotels(db.overnight_room_reservation, db.overnight_room)
+    counts = (sentences.join(reach, "reservation_id")
+              .groupBy("hotel_id", "month", "band", "phrase").agg(F.count(F.lit(1)).alias("mentions")))
+    rank = F.row_number().over(Window.partitionBy("hotel_id", "month", "band")
+                               .orderBy(F.desc("mentions"), F.asc("phrase")))
+    return (counts.withColumn("rank", rank).filter(F.col("rank") <= n)
+            .select("hotel_id", "month", "band", F.col("rank").cast("int").alias("rank"), "phrase", "mentions"))
+
+
+FEEDBACK_TOPICS_SQL = r"""
+WITH sh AS (SELECT DISTINCT l.reservation_id, o.hotel_id FROM overnight_room_reservation l
+            JOIN overnight_room o ON o.room_id = l.room_id WHERE o.hotel_id IS NOT NULL),
+r AS (SELECT feedback_id, reservation_id, CAST(date_trunc('month', created_at) AS TIMESTAMP) AS month,
+             CASE WHEN rating BETWEEN 1 AND 2 THEN 'complaint' WHEN rating BETWEEN 4 AND 5 THEN 'praise' END AS band,
+             feedback_response
+      FROM feedback WHERE feedback_response IS NOT NULL AND created_at IS NOT NULL),
+s AS (SELECT DISTINCT feedback_id, reservation_id, month, band,
+             lower(regexp_replace(regexp_replace(x, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS phrase
+      FROM r, unnest(regexp_split_to_array(feedback_response, '[.!?]+')) AS u(x)
+      WHERE band IS NOT NULL),
+c AS (SELECT sh.hotel_id, s.month, s.band, s.phrase, count(*) AS mentions
+      FROM s JOIN sh ON sh.reservation_id = s.reservation_id WHERE s.phrase <> '' GROUP BY 1, 2, 3, 4)
+SELECT hotel_id, month, band, CAST(rank AS INTEGER) AS rank, phrase, mentions FROM (
+  SELECT *, row_number() OVER (PARTITION BY hotel_id, month, band ORDER BY mentions DESC, phrase) AS rank FROM c)
+WHERE rank <= 5
+"""

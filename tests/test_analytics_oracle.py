@@ -23,6 +23,7 @@ CASES = [
     (analytics.double_booked_rooms, analytics.DOUBLE_BOOKED_ROOMS_SQL),
     (analytics.meeting_room_utilisation, analytics.MEETING_ROOM_UTILISATION_SQL),
     (analytics.room_type_demand, analytics.ROOM_TYPE_DEMAND_SQL),
+    (analytics.feedback_topics, analytics.FEEDBACK_TOPICS_SQL),
 ]
 
 
