@@ -103,10 +103,16 @@ def cancellation_risk_model(db: Tables, model_path: str | None = None, seed: int
     ``model_path``.
     """
     path = model_path or work_dir(db.spark, "cancellation_risk_model")
-    model, auc, feats = fit_cancellation_model(db, seed)
+    model, auc, _ = fit_cancellation_model(db, seed)
     model.write().overwrite().save(os.path.join(path, "model"))
     save_metric(db.spark, path, "held_out_auc", auc)
-    scored = model.transform(feats.filter(F.col("status") == "reserved"))
+    return score_cancellation_risk(db, path)
+
+
+def score_cancellation_risk(db: Tables, model_path: str) -> DataFrame:
+    """Score open reservations with a model saved by ``cancellation_risk_model``, without refitting."""
+    model = PipelineModel.load(os.path.join(model_path, "model"))
+    scored = model.transform(cancellation_features(db).filter(F.col("status") == "reserved"))
     return scored.select("reservation_id", vector_to_array("probability")[1].alias("cancel_probability"))
 
 
@@ -157,6 +163,12 @@ def feedback_sentiment_model(db: Tables, model_path: str | None = None, seed: in
     model, accuracy = fit_sentiment_model(db.feedback, seed)
     model.write().overwrite().save(os.path.join(path, "model"))
     save_metric(db.spark, path, "held_out_accuracy", accuracy)
+    return predict_sentiment(db, path)
+
+
+def predict_sentiment(db: Tables, model_path: str) -> DataFrame:
+    """Band every review with text using a model saved by ``feedback_sentiment_model``, without refitting."""
+    model = PipelineModel.load(os.path.join(model_path, "model"))
     predicted = model.transform(_review_text(db.feedback))
     band = F.element_at(F.array(*[F.lit(b) for b in BANDS]), F.col("prediction").cast("int") + 1)
     return predicted.select("feedback_id", band.alias("predicted_band"))

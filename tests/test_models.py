@@ -25,6 +25,8 @@ def test_cancellation_model_reaches_auc_and_scores_open_stays(spark, db, scratch
     assert scores.count() == reserved == scores.select("reservation_id").distinct().count()
     bounds = scores.agg(F.min("cancel_probability"), F.max("cancel_probability")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+    again = models.score_cancellation_risk(db, scratch_dir)
+    assert sorted(again.collect()) == sorted(scores.collect())
 
 
 def test_sentiment_model_reaches_accuracy(spark, db, scratch_dir):
@@ -32,6 +34,7 @@ def test_sentiment_model_reaches_accuracy(spark, db, scratch_dir):
     assert models.read_metric(spark, scratch_dir) >= 0.85
     assert out.count() == db.feedback.filter(F.col("feedback_response").isNotNull()).count()
     assert {r.predicted_band for r in out.select("predicted_band").distinct().collect()} <= set(models.BANDS)
+    assert sorted(models.predict_sentiment(db, scratch_dir).collect()) == sorted(out.collect())
 
 
 def test_forecast_beats_bookings_on_hand_in_backtest(spark):
