@@ -441,7 +441,7 @@ def revenue_per_available_room(db: Tables, from_month: str = "2024-01", to_month
                    F.coalesce("room_revenue", F.lit(0)).cast("decimal(20,2)").alias("room_revenue")))
     return out.select("hotel_id", "month", "available", "sold", "room_revenue",
                       (F.col("sold") / F.col("available")).alias("occupancy"),
-                      (F.col("room_revenue").cast("double") / F.col("sold")).alias("adr"),
+                      F.try_divide(F.col("room_revenue").cast("double"), F.col("sold")).alias("adr"),
                       (F.col("room_revenue").cast("double") / F.col("available")).alias("revpar"))
 
 

@@ -43,7 +43,8 @@ def apply_defaults(table: str, rows: DataFrame, as_of: str | dt.datetime = DEFAU
     out = []
     for name, dtype in fields.items():
         if name in rows.columns:
-            out.append(F.col(name).cast(dtype).alias(name))
+            # A value that does not convert becomes null here; the loaders report it and reject the batch.
+            out.append(F.col(name).try_cast(dtype).alias(name))
         elif name in defaults:
             value = defaults[name]
             lit = ts_lit(as_of) if value is NOW else F.lit(value)
@@ -235,7 +236,7 @@ def book_stays(db: Tables, batch: DataFrame, as_of: str = DEFAULT_AS_OF, locatio
     one row per (new reservation, room id), repeated ids repeated; empty when
     rejected.
     """
-    wanted = batch.withColumn("room_ids", F.col("room_ids").cast("array<bigint>"))
+    wanted = batch.withColumn("room_ids", F.col("room_ids").try_cast("array<bigint>"))
     rows, problems = _reservation_batch(db, wanted, as_of, keep=("room_ids",))
     rooms = rows.select(F.explode("room_ids").alias("room_id"))
     problems += missing(rooms, ("room_id",)) + unresolved(rooms, "room_id", db.overnight_room, "room_id")

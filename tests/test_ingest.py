@@ -177,3 +177,11 @@ def test_scan_table_checks_stored_schema(spark, scratch_dir):
     spark.createDataFrame([(1,)], "reservation_id int").write.parquet(os.path.join(broken, "reservation.parquet"))
     with pytest.raises(ValueError):
         scan_table(spark, broken, "reservation")
+
+
+def test_bulk_load_rejects_values_that_do_not_convert(spark, store):
+    db = Tables.read(spark, store)
+    bad = spark.createDataFrame([("1", "9903", "eighty", "suite")],
+                                "hotel_id string, room_number string, price_per_night string, room_type string")
+    row = ingest.bulk_load(db, "overnight_room", bad, AS_OF, location=store).first()
+    assert not row.accepted and row.rows_after == db.overnight_room.count()

@@ -133,3 +133,12 @@ def test_empty_tables_give_empty_reports_with_schemas(spark):
                    quality.integrity_report, analytics.guest_lifetime_value):
         df = report(db)
         assert df.count() == 0 and len(df.columns) > 0
+
+
+def test_divisions_by_zero_give_null_not_errors(spark):
+    db = db_of(spark, hotel=[hotel(1, "A")], overnight_room=[room(1, 1, price=None)],
+               reservation=[stay(1, 1, "2024-01-10 14:00:00", "2024-01-12 11:00:00", status="canceled")],
+               overnight_room_reservation=[link(1, 1)])
+    assert [r.average_price for r in rooms.average_room_price(db).collect()] == [None]
+    rows = analytics.revenue_per_available_room(db, from_month="2024-01", to_month="2024-02").collect()
+    assert [(r.sold, r.adr, r.revpar) for r in rows] == [(0, None, 0.0), (0, None, 0.0)]
