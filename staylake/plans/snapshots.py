@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,14 +76,16 @@ DAILY_REPORT_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 @job
-def daily_report_snapshots(db: Tables, as_of: str = DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+def daily_report_snapshots(db: Tables, as_of: str = DEFAULT_AS_OF, output: str | None = None,
+                           parallelism: int = 4) -> DataFrame:
     """Write every report under ``<output>/as_of_date=<date>/<report>`` and return their row counts.
 
     All tables are listed once up front, so every report reads the same
     snapshot. A report whose folder is already committed is kept when the
     date's run never finished (resuming after a stop); once a run has
     finished (its summary is committed), running the date again replaces every
-    report.
+    report. Up to ``parallelism`` reports are written at once, so small
+    reports do not leave the cluster idle while a large one runs.
     """
     spark = db.spark
     out = output or work_dir(spark, "daily_report_snapshots")
@@ -91,12 +94,18 @@ def daily_report_snapshots(db: Tables, as_of: str = DEFAULT_AS_OF, output: str |
     rerun = committed(spark, summary_dir)
     for t in TABLES:
         db[t]
-    for name, report, takes_clock in REPORTS:
+
+    def write(entry) -> None:
+        name, report, takes_clock = entry
         target = os.path.join(day_dir, name)
         if not rerun and committed(spark, target):
-            continue
+            return
         result = report(db, as_of=as_of) if takes_clock else report(db)
         result.write.mode("overwrite").parquet(target)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for done in [pool.submit(write, entry) for entry in REPORTS]:
+            done.result()
     counts = [spark.read.parquet(os.path.join(day_dir, name)).select(
         F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("n_rows")) for name, _, _ in REPORTS]
     summary = counts[0]
