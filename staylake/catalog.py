@@ -14,7 +14,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         rooms.room_availability_status, rooms.average_room_price, rooms.room_satisfaction_trend,
         rooms.room_price_bands, rooms.combined_room_reservation,
         guests.stay_history, guests.last_stay_food_orders, guests.high_cancellation_users, guests.top_spenders,
-        guests.most_active_users, guests.guest_churn,
+        guests.most_active_users, guests.guest_churn, guests.repeat_booking_interval,
         operations.food_bill, operations.active_food_orders, operations.top_food_items,
         operations.reservation_details, operations.reservations_in_range, operations.branch_reservations,
         operations.employee_directory,

@@ -28,3 +28,20 @@ def earlier_rows(df: DataFrame, guest: str, ts: str, tiebreak: str, name: str) -
     return (numbered.join(first, guest)
             .withColumn(name, (F.col("_pos") - F.col("_first")).cast("bigint"))
             .drop("_pos", "_first"))
+
+
+def previous_row(df: DataFrame, guest: str, ts: str, tiebreak: str, carry: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add the ``carry`` columns of the same guest's previous row by (ts, tiebreak), null for a first row.
+
+    Works like a lag over a guest-partitioned window, but rows are numbered in
+    one global order and each row is joined to the row numbered one less, an
+    equi-join on a unique number that spreads evenly whatever the guest.
+    ``guest`` must be non-null.
+    """
+    numbered = consecutive_ids(df, [F.asc_nulls_last(guest), F.asc_nulls_last(ts), F.asc_nulls_last(tiebreak)],
+                               "_pos", F.lit(0).cast("bigint"))
+    before = numbered.select((F.col("_pos") + 1).alias("_pos"), F.col(guest).alias("_prev_guest"),
+                             *[F.col(c).alias(prefix + c) for c in carry])
+    joined = numbered.join(before, "_pos", "left")
+    same = F.col("_prev_guest") == F.col(guest)
+    return joined.select(*df.columns, *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in carry])
