@@ -182,6 +182,30 @@ def stream_incremental_load(spark: SparkSession, landing: str, output: str | Non
         *SCHEMAS["reservation"].fieldNames())
 
 
+def start_all(spark: SparkSession, root: str, output_root: str, checkpoint_root: str, landing: str | None = None,
+              trigger: dict = AVAILABLE_NOW) -> dict[str, StreamingQuery]:
+    """Start every stream over the tables in ``root``; each writes ``<output_root>/<name>``.
+
+    Each query keeps its own checkpoint under ``checkpoint_root``, so any one
+    can be stopped and restarted alone. The incremental load starts only when
+    a ``landing`` folder is given.
+    """
+    starters = {
+        "monthly_revenue": start_monthly_revenue,
+        "payment_dedup": start_payment_dedup,
+        "food_order_dedup": start_food_order_dedup,
+        "hotel_rating_by_month": start_hotel_rating_by_month,
+        "daily_bookings": start_daily_bookings,
+    }
+    queries = {name: start(spark, root, os.path.join(output_root, name), os.path.join(checkpoint_root, name),
+                           trigger=trigger) for name, start in starters.items()}
+    if landing is not None:
+        queries["incremental_load"] = start_incremental_load(
+            spark, landing, os.path.join(output_root, "incremental_load"),
+            os.path.join(checkpoint_root, "incremental_load"), trigger=trigger)
+    return queries
+
+
 # Final results the streams must reach once all stored rows are consumed, as DuckDB SQL.
 STREAM_PAYMENT_DEDUP_SQL = "SELECT DISTINCT * FROM payment"
 

@@ -102,3 +102,14 @@ def test_incremental_load_restart_loses_and_repeats_nothing(spark, scratch_dir):
     result = jobs.stream_incremental_load(spark, landing, out, ck, max_files=2)
     assert first < result.count()
     assert_same_rows(rows_of_spark(result), rows_of_spark(rows))
+
+
+def test_all_streams_start_together_and_finish(spark, scratch_dir):
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    queries = jobs.start_all(spark, data_dir("sf0.001"), out, ck)
+    for q in queries.values():
+        q.awaitTermination()
+    assert set(queries) == {"monthly_revenue", "payment_dedup", "food_order_dedup", "hotel_rating_by_month",
+                            "daily_bookings"}
+    assert spark.read.parquet(os.path.join(out, "payment_dedup")).count() == \
+        read_table(spark, data_dir("sf0.001"), "payment").select("payment_id").distinct().count()
