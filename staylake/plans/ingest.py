@@ -89,15 +89,22 @@ def repeated(batch: DataFrame, cols: Sequence[str]) -> list[DataFrame]:
 
 
 def clashing(batch: DataFrame, stored: DataFrame, cols: Sequence[str]) -> list[DataFrame]:
-    """Batch values (or tuples) that a stored row already holds; nulls never clash."""
-    present = batch.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])).select(*cols)
-    return [_problem(present.join(stored.select(*cols), list(cols), "left_semi"), f"exists:{','.join(cols)}")]
+    """Batch values (or tuples) that a stored row already holds; nulls never clash.
+
+    The stored table is streamed past the batch's distinct values, which sit
+    on the build side of the semi-join and are broadcast when they are small,
+    so a small batch never shuffles the stored table.
+    """
+    values = batch.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])).select(*cols).distinct()
+    hits = stored.select(*cols).join(values, list(cols), "left_semi")
+    return [_problem(hits, f"exists:{','.join(cols)}")]
 
 
 def unresolved(batch: DataFrame, col: str, parent: DataFrame, parent_col: str) -> list[DataFrame]:
-    values = batch.filter(F.col(col).isNotNull()).select(col)
-    keys = parent.select(F.col(parent_col).alias(col))
-    return [_problem(values.join(keys, col, "left_anti"), f"reference:{col}")]
+    """Non-null batch references that no parent row holds (parent keys streamed past the batch values)."""
+    values = batch.filter(F.col(col).isNotNull()).select(col).distinct()
+    found = parent.select(F.col(parent_col).alias(col)).join(values, col, "left_semi")
+    return [_problem(values.join(found, col, "left_anti"), f"reference:{col}")]
 
 
 def out_of_range(batch: DataFrame, col: str, low, high) -> list[DataFrame]:
