@@ -19,8 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.text import rtrim_blanks
-from staylake.schema import ENUMS, PRIMARY_KEYS, RANGES, REFERENCES, REQUIRED, SCHEMAS, TABLES, TEXT_LIMITS, UNIQUE_RULES
+from staylake.functions.rules import row_rules
+from staylake.schema import PRIMARY_KEYS, REFERENCES, SCHEMAS, TABLES, UNIQUE_RULES
 from staylake.sources import Tables, job
 from staylake.sources.storage import work_dir
 from staylake.sources.tables import read_table, table_path
@@ -40,21 +40,7 @@ def first_broken_rule(table: str, rows: DataFrame, kept: dict[str, DataFrame]) -
         shared = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
         rows = _flag(rows, [key], shared, "_pk_shared")
         checks += [(F.col(key).isNull(), "primary_key"), (F.col("_pk_shared").isNotNull(), "primary_key")]
-    checks += [(F.col(c).isNull(), f"not_null:{c}") for c in REQUIRED.get(table, ())]
-    for t, rule, col, lo, hi in RANGES:
-        if t == table:
-            bad = F.lit(False)
-            if lo is not None:
-                bad = bad | (F.col(col) < lo)
-            if hi is not None:
-                bad = bad | (F.col(col) > hi)
-            checks.append((F.col(col).isNotNull() & bad, rule))
-    for t, col, labels in ENUMS:
-        if t == table:
-            checks.append((F.col(col).isNotNull() & ~F.col(col).isin(*labels), f"enum:{col}"))
-    for t, col, n in TEXT_LIMITS:
-        if t == table:
-            checks.append((F.length(rtrim_blanks(F.col(col))) > n, f"varchar({n}):{col}"))
+    checks += [(r.bad, r.label) for r in row_rules(table)]
     for i, (t, rule, cols) in enumerate(UNIQUE_RULES):
         if t == table:
             present = rows.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))

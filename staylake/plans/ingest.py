@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import DEFAULT_AS_OF, ts_lit
+from staylake.functions.rules import row_rules
 from staylake.functions.text import rtrim_blanks
 from staylake.operators.ids import consecutive_ids
-from staylake.schema import (DEFAULTS, ENUMS, NOW, PRIMARY_KEYS, RANGES, REFERENCES, REQUIRED, SCHEMAS,
-                             SERIAL_IDS, TABLES, TEXT_LIMITS, UNIQUE_RULES, cascade_closure, columns)
+from staylake.schema import (DEFAULTS, NOW, PRIMARY_KEYS, REFERENCES, SCHEMAS, SERIAL_IDS, TABLES, UNIQUE_RULES,
+                             cascade_closure, columns)
 from staylake.sources import Tables, job
 from staylake.sources.storage import append_rows, empty_table
 
@@ -116,10 +117,6 @@ def out_of_range(batch: DataFrame, col: str, low, high) -> list[DataFrame]:
     return [_problem(batch.filter(F.col(col).isNotNull() & bad), f"range:{col}")]
 
 
-def not_a_label(batch: DataFrame, col: str, labels: Sequence[str]) -> list[DataFrame]:
-    return [_problem(batch.filter(F.col(col).isNotNull() & ~F.col(col).isin(*labels)), f"enum:{col}")]
-
-
 def unconvertible(raw: DataFrame, table: str) -> list[DataFrame]:
     """Values that do not convert to the declared column type."""
     fields = {f.name: f.dataType for f in SCHEMAS[table].fields}
@@ -280,19 +277,10 @@ def table_problems(db: Tables, table: str, rows: DataFrame) -> list[DataFrame]:
     key = PRIMARY_KEYS.get(table)
     if key:
         problems += missing(rows, (key,)) + repeated(rows, (key,)) + clashing(rows, stored, (key,))
-    problems += missing(rows, REQUIRED.get(table, ()))
     for t, _rule, cols in UNIQUE_RULES:
         if t == table:
             problems += repeated(rows, cols) + clashing(rows, stored, cols)
-    for t, _rule, col, lo, hi in RANGES:
-        if t == table:
-            problems += out_of_range(rows, col, lo, hi)
-    for t, col, labels in ENUMS:
-        if t == table:
-            problems += not_a_label(rows, col, labels)
-    limits = {c: n for t, c, n in TEXT_LIMITS if t == table}
-    if limits:
-        problems += too_long(rows, limits)
+    problems += [_problem(rows.filter(r.bad), r.label) for r in row_rules(table)]
     for r in REFERENCES:
         if r.table == table:
             problems += unresolved(rows, r.column, db[r.parent], r.parent_column)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.text import rtrim_blanks
+from staylake.functions.rules import row_rules
 from staylake.schema import ENUMS, PRIMARY_KEYS, RANGES, REFERENCES, REQUIRED, TABLES, TEXT_LIMITS, UNIQUE_RULES
 from staylake.sources import Tables, job
 
@@ -57,25 +57,10 @@ def not_null_violations(df: DataFrame, table: str, cols: tuple[str, ...]) -> Dat
                     "value", F.col("n_rows").cast("bigint").alias("n_rows")))
 
 
-def range_violations(df: DataFrame, table: str, rule: str, column: str, low, high) -> DataFrame:
-    col = F.col(column)
-    bad = F.lit(False)
-    if low is not None:
-        bad = bad | (col < low)
-    if high is not None:
-        bad = bad | (col > high)
-    return _violations(df.filter(col.isNotNull() & bad), table, rule, col.cast("string"))
-
-
-def enum_violations(df: DataFrame, table: str, column: str, labels: tuple[str, ...]) -> DataFrame:
-    col = F.col(column)
-    return _violations(df.filter(col.isNotNull() & ~col.isin(*labels)), table, f"enum:{column}", col)
-
-
-def length_violations(df: DataFrame, table: str, column: str, limit: int) -> DataFrame:
-    """Text longer than its limit in code points after dropping trailing U+0020 blanks."""
-    col = F.col(column)
-    return _violations(df.filter(F.length(rtrim_blanks(col)) > limit), table, f"varchar({limit}):{column}", col)
+def row_rule_violations(df: DataFrame, table: str, check: str) -> list[DataFrame]:
+    """Offending values, with their row counts, of the table's row rules of one check."""
+    return [_violations(df.filter(r.bad), table, r.constraint_name, r.value)
+            for r in row_rules(table) if r.check == check]
 
 
 @job
@@ -120,19 +105,19 @@ def check_foreign_keys(db: Tables) -> DataFrame:
 @job
 def check_ranges(db: Tables) -> DataFrame:
     """Negative prices and rates, and ratings outside one to five."""
-    return _union([range_violations(db[t], t, rule, c, lo, hi) for t, rule, c, lo, hi in RANGES])
+    return _union([v for t in TABLES for v in row_rule_violations(db[t], t, "ranges")])
 
 
 @job
 def check_enums(db: Tables) -> DataFrame:
     """Labels outside the declared lists of the six enumerated columns (exact match)."""
-    return _union([enum_violations(db[t], t, c, labels) for t, c, labels in ENUMS])
+    return _union([v for t in TABLES for v in row_rule_violations(db[t], t, "enums")])
 
 
 @job
 def check_type_bounds(db: Tables) -> DataFrame:
-    """Text values longer than their declared character limits."""
-    return _union([length_violations(db[t], t, c, n) for t, c, n in TEXT_LIMITS])
+    """Text values longer than their declared character limits (trailing blanks ignored)."""
+    return _union([v for t in TABLES for v in row_rule_violations(db[t], t, "type_bounds")])
 
 
 CHECKS = (
@@ -169,22 +154,8 @@ def _table_candidates(df: DataFrame, table: str) -> DataFrame | None:
         if t == table:
             present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
             emit(present, "unique", rule, F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
-    for c in REQUIRED.get(table, ()):
-        emit(F.col(c).isNull(), "not_null", "not_null", F.lit(c))
-    for t, rule, col, lo, hi in RANGES:
-        if t == table:
-            bad = F.lit(False)
-            if lo is not None:
-                bad = bad | (F.col(col) < lo)
-            if hi is not None:
-                bad = bad | (F.col(col) > hi)
-            emit(F.col(col).isNotNull() & bad, "ranges", rule, F.col(col))
-    for t, col, labels in ENUMS:
-        if t == table:
-            emit(F.col(col).isNotNull() & ~F.col(col).isin(*labels), "enums", f"enum:{col}", F.col(col))
-    for t, col, n in TEXT_LIMITS:
-        if t == table:
-            emit(F.length(rtrim_blanks(F.col(col))) > n, "type_bounds", f"varchar({n}):{col}", F.col(col))
+    for r in row_rules(table):
+        emit(r.bad, r.check, r.constraint_name, r.value)
     for r in REFERENCES:
         if r.table == table:
             emit(F.col(r.column).isNotNull(), "foreign_keys", r.name, F.col(r.column), f"{r.parent}.{r.parent_column}")
