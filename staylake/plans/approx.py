@@ -21,7 +21,11 @@ def approx_distinct_guests_by_hotel_month(db: Tables, relative_error: float = 0.
     """
     stays = db.reservation.filter(F.col("user_id").isNotNull()).select(
         "reservation_id", "user_id", month_of("check_in_date").alias("month"))
-    reach = stay_hotels(db.overnight_room_reservation, db.overnight_room).join(stays, "reservation_id")
+    rooms = db.overnight_room.filter(F.col("hotel_id").isNotNull()).select("room_id", "hotel_id")
+    # Repeated links or several rooms in one branch repeat a guest, which a distinct count ignores,
+    # so the links are not de-duplicated first.
+    reach = (db.overnight_room_reservation.filter(F.col("room_id").isNotNull()).join(rooms, "room_id")
+             .join(stays, "reservation_id"))
     return (reach.groupBy("hotel_id", "month")
             .agg(F.approx_count_distinct("user_id", relative_error).cast("double").alias("est_guests")))
 
