@@ -34,11 +34,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Key values that are null or held by two or more rows (identical copies included)."""
-    counted = df.groupBy(F.col(key).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return (counted.filter(F.col("value").isNull() | (F.col("n_rows") > 1))
+    """Key values that are null or held by two or more rows (identical copies included).
+
+    Rows are grouped on the raw key; only the violating keys are formatted as text.
+    """
+    counted = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return (counted.filter(F.col("_key").isNull() | (F.col("n_rows") > 1))
             .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("constraint_name"),
-                    "value", "n_rows"))
+                    F.col("_key").cast("string").alias("value"), "n_rows"))
 
 
 def unique_violations(df: DataFrame, table: str, rule: str, cols: tuple[str, ...]) -> DataFrame:
@@ -141,15 +144,18 @@ def _table_candidates(df: DataFrame, table: str) -> DataFrame | None:
     """
     cands: list[Column] = []
 
-    def emit(when: Column, check: str, rule: str, value: Column, parent: str | None = None) -> None:
-        ref = value.cast("bigint") if parent else F.lit(None).cast("bigint")
+    def emit(when: Column, check: str, rule: str, value: Column, parent: str | None = None,
+             numeric: bool = False) -> None:
+        # Numeric keys travel as bigint in ``ref`` and are formatted as text only after counting.
+        ref = value.cast("bigint") if numeric else F.lit(None).cast("bigint")
+        text = F.lit(None).cast("string") if numeric else value.cast("string")
         cands.append(F.when(when, F.struct(F.lit(check).alias("check"), F.lit(rule).alias("constraint_name"),
-                                           value.cast("string").alias("value"), ref.alias("ref"),
+                                           text.alias("value"), ref.alias("ref"),
                                            F.lit(parent).cast("string").alias("parent"))))
 
     key = PRIMARY_KEYS.get(table)
     if key:
-        emit(F.lit(True), "primary_keys", "primary_key", F.col(key))
+        emit(F.lit(True), "primary_keys", "primary_key", F.col(key), numeric=True)
     for t, rule, cols in UNIQUE_RULES:
         if t == table:
             present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
@@ -158,7 +164,8 @@ def _table_candidates(df: DataFrame, table: str) -> DataFrame | None:
         emit(r.bad, r.check, r.constraint_name, r.value)
     for r in REFERENCES:
         if r.table == table:
-            emit(F.col(r.column).isNotNull(), "foreign_keys", r.name, F.col(r.column), f"{r.parent}.{r.parent_column}")
+            emit(F.col(r.column).isNotNull(), "foreign_keys", r.name, F.col(r.column), f"{r.parent}.{r.parent_column}",
+                 numeric=True)
     if not cands:
         return None
     exploded = df.select(F.explode(F.array(*cands)).alias("v")).filter(F.col("v").isNotNull()).select("v.*")
@@ -186,12 +193,14 @@ def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.d
         return stored.filter(F.col("run_date") == day_lit).drop("run_date")
     counted = _union([c for c in (_table_candidates(db[t], t) for t in TABLES) if c is not None])
     keyed = F.col("check").isin("primary_keys", "unique")
-    shared = (F.col("n_rows") > 1) | ((F.col("check") == "primary_keys") & F.col("value").isNull())
+    shared = (F.col("n_rows") > 1) | ((F.col("check") == "primary_keys") & F.col("ref").isNull())
     row_rules = counted.filter((F.col("check") != "foreign_keys") & (~keyed | shared))
     parents = sorted({(r.parent, r.parent_column) for r in REFERENCES})
     parent_keys = _union([db[p].select(F.lit(f"{p}.{c}").alias("parent"), F.col(c).alias("ref")) for p, c in parents])
     unmatched = counted.filter(F.col("check") == "foreign_keys").join(parent_keys, ["parent", "ref"], "left_anti")
-    return row_rules.unionByName(unmatched).select("check", *VIOLATION_COLUMNS)
+    formatted = F.coalesce(F.col("value"), F.col("ref").cast("string")).alias("value")
+    return (row_rules.unionByName(unmatched)
+            .select("check", "table_name", "constraint_name", formatted, "n_rows"))
 
 
 def write_integrity_report(report: DataFrame, location: str, run_date: str | dt.date) -> None:
