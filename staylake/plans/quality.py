@@ -45,10 +45,15 @@ def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def unique_violations(df: DataFrame, table: str, rule: str, cols: tuple[str, ...]) -> DataFrame:
-    """Values of a unique rule held by two or more rows; rows with a null in the rule never clash."""
+    """Values of a unique rule held by two or more rows; rows with a null in the rule never clash.
+
+    Rows are grouped on the rule's own columns; only clashing values are formatted as text.
+    """
     present = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+    counted = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
     value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-    return _violations(present, table, rule, value).filter(F.col("n_rows") > 1)
+    return counted.select(F.lit(table).alias("table_name"), F.lit(rule).alias("constraint_name"),
+                          value.alias("value"), "n_rows")
 
 
 def not_null_violations(df: DataFrame, table: str, cols: tuple[str, ...]) -> DataFrame:
