@@ -139,13 +139,15 @@ CHECKS = (
 )
 
 
-def _table_candidates(df: DataFrame, table: str) -> DataFrame | None:
+def _table_candidates(df: DataFrame, table: str, references: bool) -> DataFrame | None:
     """One pass over a table: every (check, rule, value) a row may contribute, counted per value.
 
-    Primary-key and unique values are emitted for every row and kept when
-    shared; row-level rules (required, range, label, length) are emitted only
-    when broken; non-null references are emitted with their parent table for a
-    later anti-join. Each column is read once, whatever the number of rules on it.
+    Without ``references``: primary-key and unique values are emitted for every
+    row (kept later when shared) and row-level rules (required, range, label,
+    length) only when broken. With ``references``: non-null reference values
+    with their parent table, for a later anti-join. The two passes read
+    disjoint columns, and each column is read once whatever the number of
+    rules on it.
     """
     cands: list[Column] = []
 
@@ -159,18 +161,20 @@ def _table_candidates(df: DataFrame, table: str) -> DataFrame | None:
                                            F.lit(parent).cast("string").alias("parent"))))
 
     key = PRIMARY_KEYS.get(table)
-    if key:
-        emit(F.lit(True), "primary_keys", "primary_key", F.col(key), numeric=True)
-    for t, rule, cols in UNIQUE_RULES:
-        if t == table:
-            present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-            emit(present, "unique", rule, F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
-    for r in row_rules(table):
-        emit(r.bad, r.check, r.constraint_name, r.value)
-    for r in REFERENCES:
-        if r.table == table:
-            emit(F.col(r.column).isNotNull(), "foreign_keys", r.name, F.col(r.column), f"{r.parent}.{r.parent_column}",
-                 numeric=True)
+    if references:
+        for r in REFERENCES:
+            if r.table == table:
+                emit(F.col(r.column).isNotNull(), "foreign_keys", r.name, F.col(r.column),
+                     f"{r.parent}.{r.parent_column}", numeric=True)
+    else:
+        if key:
+            emit(F.lit(True), "primary_keys", "primary_key", F.col(key), numeric=True)
+        for t, rule, cols in UNIQUE_RULES:
+            if t == table:
+                present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+                emit(present, "unique", rule, F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
+        for r in row_rules(table):
+            emit(r.bad, r.check, r.constraint_name, r.value)
     if not cands:
         return None
     exploded = df.select(F.explode(F.array(*cands)).alias("v")).filter(F.col("v").isNotNull()).select("v.*")
@@ -182,10 +186,11 @@ def _table_candidates(df: DataFrame, table: str) -> DataFrame | None:
 def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.date | None = None) -> DataFrame:
     """All violations of all seven checks in one table, tagged by check.
 
-    Each table is read once: its key, unique, row-level and reference
-    candidates are counted in one aggregation. Shared keys and unique values
-    are kept, broken row rules are kept as they are, and references are
-    anti-joined once against the keys of all parent tables together.
+    Each table is read in two narrow passes: its key, unique and row-level
+    candidates are counted in one aggregation, its reference values in
+    another. Shared keys and unique values are kept, broken row rules are kept
+    as they are, and references are anti-joined once against the keys of all
+    parent tables together.
     With ``output``, the report is stored under ``run_date`` (default today),
     replacing only that date's rows, and the stored rows of that date are
     returned.
@@ -196,13 +201,18 @@ def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.d
         stored = db.spark.read.parquet(output)
         day_lit = F.lit(day if isinstance(day, str) else day.isoformat()).cast("date")
         return stored.filter(F.col("run_date") == day_lit).drop("run_date")
-    counted = _union([c for c in (_table_candidates(db[t], t) for t in TABLES) if c is not None])
+    rows = _union([c for c in (_table_candidates(db[t], t, False) for t in TABLES) if c is not None])
     keyed = F.col("check").isin("primary_keys", "unique")
     shared = (F.col("n_rows") > 1) | ((F.col("check") == "primary_keys") & F.col("ref").isNull())
-    row_rules = counted.filter((F.col("check") != "foreign_keys") & (~keyed | shared))
+    row_rules = rows.filter(~keyed | shared)
+    refs = _union([c for c in (_table_candidates(db[t], t, True) for t in TABLES) if c is not None])
     parents = sorted({(r.parent, r.parent_column) for r in REFERENCES})
-    parent_keys = _union([db[p].select(F.lit(f"{p}.{c}").alias("parent"), F.col(c).alias("ref")) for p, c in parents])
-    unmatched = counted.filter(F.col("check") == "foreign_keys").join(parent_keys, ["parent", "ref"], "left_anti")
+    parent_keys = _union([db[p].select(F.lit(f"{p}.{c}").alias("parent"), F.col(c).alias("ref"),
+                                       F.lit(True).alias("_found")) for p, c in parents])
+    # An outer join kept to unmatched rows: unlike an anti-join, the optimizer does not copy the
+    # parent keys into every branch of the union of child tables.
+    unmatched = (refs.join(parent_keys, ["parent", "ref"], "left").filter(F.col("_found").isNull())
+                 .drop("_found"))
     formatted = F.coalesce(F.col("value"), F.col("ref").cast("string")).alias("value")
     return (row_rules.unionByName(unmatched)
             .select("check", "table_name", "constraint_name", formatted, "n_rows"))
