@@ -104,8 +104,9 @@ def check_foreign_keys(db: Tables) -> DataFrame:
             .groupBy(F.col(r.column).alias("_ref")).agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(r.table).alias("table_name"), F.lit(r.name).alias("constraint_name"), "_ref", "n_rows")
             for r in REFERENCES if (r.parent, r.parent_column) == (parent, parent_column)])
-        keys = db[parent].select(F.col(parent_column).alias("_ref"))
-        parts.append(values.join(keys, "_ref", "left_anti")
+        keys = db[parent].select(F.col(parent_column).alias("_ref"), F.lit(True).alias("_found"))
+        # Outer join kept to unmatched rows, so the parent is read once, not once per child table.
+        parts.append(values.join(keys, "_ref", "left").filter(F.col("_found").isNull())
                      .select("table_name", "constraint_name", F.col("_ref").cast("string").alias("value"), "n_rows"))
     return _union(parts)
 
