@@ -22,6 +22,10 @@ from staylake.sources import Tables, job
 
 VIOLATION_COLUMNS = ("table_name", "constraint_name", "value", "n_rows")
 
+# Parent keys of the declared references, numbered so that reference values carry a small tag.
+PARENT_KEYS = sorted({(r.parent, r.parent_column) for r in REFERENCES})
+PARENT_CODE = {pk: i for i, pk in enumerate(PARENT_KEYS)}
+
 
 def _violations(df: DataFrame, table: str, rule: str | Column, value: Column) -> DataFrame:
     rule_col = F.lit(rule) if isinstance(rule, str) else rule
@@ -97,7 +101,7 @@ def check_foreign_keys(db: Tables) -> DataFrame:
     anti-joined with that parent's keys once.
     """
     parts = []
-    parents = sorted({(r.parent, r.parent_column) for r in REFERENCES})
+    parents = PARENT_KEYS
     for parent, parent_column in parents:
         values = _union([
             db[r.table].filter(F.col(r.column).isNotNull())
@@ -152,21 +156,21 @@ def _table_candidates(df: DataFrame, table: str, references: bool) -> DataFrame
     """
     cands: list[Column] = []
 
-    def emit(when: Column, check: str, rule: str, value: Column, parent: str | None = None,
+    def emit(when: Column, check: str, rule: str, value: Column, parent: int | None = None,
              numeric: bool = False) -> None:
         # Numeric keys travel as bigint in ``ref`` and are formatted as text only after counting.
         ref = value.cast("bigint") if numeric else F.lit(None).cast("bigint")
         text = F.lit(None).cast("string") if numeric else value.cast("string")
         cands.append(F.when(when, F.struct(F.lit(check).alias("check"), F.lit(rule).alias("constraint_name"),
                                            text.alias("value"), ref.alias("ref"),
-                                           F.lit(parent).cast("string").alias("parent"))))
+                                           F.lit(parent).cast("int").alias("parent"))))
 
     key = PRIMARY_KEYS.get(table)
     if references:
         for r in REFERENCES:
             if r.table == table:
                 emit(F.col(r.column).isNotNull(), "foreign_keys", r.name, F.col(r.column),
-                     f"{r.parent}.{r.parent_column}", numeric=True)
+                     PARENT_CODE[(r.parent, r.parent_column)], numeric=True)
     else:
         if key:
             emit(F.lit(True), "primary_keys", "primary_key", F.col(key), numeric=True)
@@ -207,9 +211,8 @@ def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.d
     shared = (F.col("n_rows") > 1) | ((F.col("check") == "primary_keys") & F.col("ref").isNull())
     row_rules = rows.filter(~keyed | shared)
     refs = _union([c for c in (_table_candidates(db[t], t, True) for t in TABLES) if c is not None])
-    parents = sorted({(r.parent, r.parent_column) for r in REFERENCES})
-    parent_keys = _union([db[p].select(F.lit(f"{p}.{c}").alias("parent"), F.col(c).alias("ref"),
-                                       F.lit(True).alias("_found")) for p, c in parents])
+    parent_keys = _union([db[p].select(F.lit(PARENT_CODE[(p, c)]).cast("int").alias("parent"), F.col(c).alias("ref"),
+                                       F.lit(True).alias("_found")) for p, c in PARENT_KEYS])
     # An outer join kept to unmatched rows: unlike an anti-join, the optimizer does not copy the
     # parent keys into every branch of the union of child tables.
     unmatched = (refs.join(parent_keys, ["parent", "ref"], "left").filter(F.col("_found").isNull())
