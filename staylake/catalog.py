@@ -22,7 +22,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         quality.check_primary_keys, quality.check_unique, quality.check_not_null, quality.check_foreign_keys,
         quality.check_ranges, quality.check_enums, quality.check_type_bounds, quality.integrity_report,
         analytics.staffing_summary, analytics.length_of_stay_distribution, analytics.payment_method_mix,
-        analytics.stays_spanning_branches, analytics.guest_contact_duplicates, analytics.hotel_rating_summary,
+        analytics.stays_spanning_branches, analytics.guest_contact_duplicates,
+        analytics.guest_contact_duplicate_members, analytics.hotel_rating_summary,
         analytics.repeat_guest_rate_by_hotel, analytics.cancellation_rate_by_lead_time,
         analytics.guest_lifetime_value, analytics.payment_reconciliation, analytics.top_food_items_by_month,
         analytics.daily_occupancy, analytics.occupancy_rate_by_hotel_month, analytics.double_booked_rooms,

@@ -99,6 +99,28 @@ def guest_contact_duplicates(db: Tables) -> DataFrame:
             .filter(F.col("n_users") >= 2))
 
 
+@job
+def guest_contact_duplicate_members(db: Tables) -> DataFrame:
+    """The accounts of every shared normalised e-mail, one row each, with the group's size and first id.
+
+    The same groups as ``guest_contact_duplicates`` without a per-group array,
+    so a group holding a large share of accounts stays spread over many rows.
+    """
+    keyed = db.users.filter(F.col("email").isNotNull()).select(email_key(F.col("email")).alias("email_key"),
+                                                               "user_id")
+    groups = (keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("n_users"), F.min("user_id").alias("first_user_id"))
+              .filter(F.col("n_users") >= 2))
+    return keyed.join(groups, "email_key").select("email_key", "user_id", "n_users", "first_user_id")
+
+
+GUEST_CONTACT_DUPLICATE_MEMBERS_SQL = r"""
+WITH k AS (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, user_id
+           FROM users WHERE email IS NOT NULL),
+g AS (SELECT email_key, count(*) AS n_users, min(user_id) AS first_user_id FROM k GROUP BY 1 HAVING count(*) >= 2)
+SELECT k.email_key, k.user_id, g.n_users, g.first_user_id FROM k JOIN g ON g.email_key = k.email_key
+"""
+
+
 GUEST_CONTACT_DUPLICATES_SQL = r"""
 WITH k AS (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, user_id
            FROM users WHERE email IS NOT NULL)

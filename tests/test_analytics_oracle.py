@@ -24,6 +24,7 @@ CASES = [
     (analytics.meeting_room_utilisation, analytics.MEETING_ROOM_UTILISATION_SQL),
     (analytics.room_type_demand, analytics.ROOM_TYPE_DEMAND_SQL),
     (analytics.feedback_topics, analytics.FEEDBACK_TOPICS_SQL),
+    (analytics.guest_contact_duplicate_members, analytics.GUEST_CONTACT_DUPLICATE_MEMBERS_SQL),
 ]
 
 
