@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staylake.sources.storage import freeze
 
 
-def follow_to_root(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_to_root(steps: DataFrame) -> DataFrame:
     """Walk ``node -> next`` links to the end by pointer doubling.
 
     ``steps`` has one row per node: (node, next) with next null at a root.
@@ -34,9 +34,7 @@ def follow_to_root(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
     roots = freeze(steps.filter(F.col("next").isNull()).select(F.col("node").alias("ptr"))
                    .unionByName(dangling.select(F.col("node").alias("ptr"))).distinct())
     pending = state.join(roots, "ptr", "left_anti").count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         hop = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("dist2"))
         state = freeze(state.join(hop, "ptr", "left")
                        .select("node", F.coalesce("ptr2", "ptr").alias("ptr"),
@@ -51,32 +49,46 @@ def follow_to_root(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
                        F.when(~cycle, F.col("dist")).alias("depth"), cycle.alias("in_cycle"))
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components labelled by their smallest node id.
 
     ``nodes`` has column ``node``; ``edges`` has (src, dst), read as undirected.
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label, so labels converge in a
-    number of rounds that grows with the logarithm of component diameters.
-    Returns (node, label).
+    Nodes without an edge are their own component and take no part in the
+    rounds; see `star_components` for the method. Returns (node, label).
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = freeze(both.filter(F.col("src") != F.col("dst")).distinct())
-    # Start each node at the smallest of itself and its neighbours, which settles star-shaped groups at once.
-    nearest = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near"))
-    labels = freeze(nodes.select("node").distinct().join(nearest, "node", "left")
-                    .select("node", F.least("node", F.coalesce("near", "node")).alias("label")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        taken = (labels.join(offered, "node", "left")
-                 .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (taken.join(taken.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        jumped = freeze(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
+    linked = star_components(edges)
+    return (nodes.select("node").distinct().join(linked, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """Components of the nodes that have an edge to another node, as (node, label = smallest node).
+
+    Alternates two steps until the edges no longer change. The large-star step
+    links every neighbour greater than a node to the node's smallest neighbour;
+    the small-star step does the same with the neighbours below it. Both keep
+    components whole, and the rounds needed grow with the logarithm of the
+    number of nodes, also on long chains. Each round is checkpointed.
+    """
+    def fingerprint(state: DataFrame) -> tuple:
+        return tuple(state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first())
+
+    def star(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("src").agg(F.min("dst").alias("near")).join(pairs, "src")
+
+    state = freeze(edges.filter(F.col("src") != F.col("dst"))
+                   .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    known = fingerprint(state)
+    while known[0]:
+        both = state.unionByName(state.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        large = (star(both).filter(F.col("dst") > F.col("src"))
+                 .select(F.col("dst").alias("src"), F.least("near", "src").alias("dst")).distinct())
+        near = star(large)
+        state = freeze(near.filter(F.col("dst") != F.col("near")).select(F.col("dst").alias("src"), F.col("near").alias("dst"))
+                       .unionByName(near.select("src", F.col("near").alias("dst"))).distinct())
+        found = fingerprint(state)
+        if found == known:
             break
-    return labels
+        known = found
+    return (state.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+            .unionByName(state.select(F.col("dst").alias("node"), F.col("dst").alias("label")).distinct()))
