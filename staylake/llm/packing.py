@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm.tokens import Encoder
+from staylake.llm.tokens import encoder
 from staylake.sources.storage import freeze
 
 ROUND_SHRINKS_BY = 8
@@ -107,14 +107,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     little-endian unsigned 32-bit integers) and ids (those bytes). Null reads as the empty text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        ids_of = encoder(tokenizer)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 rows, pieces, starts, ids = [], [], [], []
                 for row, text in enumerate(part.column(1).to_pylist()):
-                    found = encoder.encode(text or "") + end
+                    found = ids_of.encode(text or "") + end
                     for piece, at in enumerate(range(0, len(found), 4 * capacity)):
                         rows.append(row)
                         pieces.append(piece)

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylake.llm.tokens import Encoder
+from staylake.llm.tokens import encoder
 from staylake.sources.storage import work_dir
 
 MAGIC = b"STAYTOK1"
@@ -122,10 +122,12 @@ def write_token_files(documents: DataFrame, location: str, tokenizer: str, end_i
     spark = documents.sparkSession
     location = _uri(location)
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoder = Encoder(tokenizer)
-    id_bytes = 2 if encoder.size <= 1 << 16 else 4
-    short = documents.filter(F.length("text") <= SAMPLE_CHARS).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLES)
-    dictionary = train_dictionary([np.frombuffer(encoder.encode(r.text) + end_id.to_bytes(4, "little"), "<u4")
+    ids_of = encoder(tokenizer)
+    id_bytes = 2 if ids_of.size <= 1 << 16 else 4
+    short = documents.filter(F.length("text") <= SAMPLE_CHARS)
+    sample = short.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLES)
+    short = short.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
+    dictionary = train_dictionary([np.frombuffer(ids_of.encode(r.text) + end_id.to_bytes(4, "little"), "<u4")
                                    .astype(f"<u{id_bytes}").tobytes() for r in short.collect()])
     files, folder = _open(location)
     files.create_dir(folder)
@@ -133,7 +135,7 @@ def write_token_files(documents: DataFrame, location: str, tokenizer: str, end_i
         out.write(dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), end_id.to_bytes(4, "little")
+        ids_of, end = encoder(tokenizer), end_id.to_bytes(4, "little")
         part, sequence, writer, ids = TaskContext.get().partitionId(), 0, None, []
 
         def closed() -> pa.RecordBatch:
@@ -147,7 +149,7 @@ def write_token_files(documents: DataFrame, location: str, tokenizer: str, end_i
                 if writer is None:
                     name = f"{part:06d}-{sequence:04d}-{uuid.uuid4().hex}.tokens"
                     writer = TokenFileWriter(f"{location}/{name}", dictionary, id_bytes)
-                writer.add(np.frombuffer(encoder.encode(text.as_py()) + end, "<u4"))
+                writer.add(np.frombuffer(ids_of.encode(text.as_py()) + end, "<u4"))
                 ids.append(doc_id)
                 if len(ids) >= FILE_DOCUMENTS or writer.size >= FILE_BYTES:
                     yield closed()

@@ -4,23 +4,44 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 
 from tokenizers import Tokenizer
 
-#: A piece ends before a blank or line break that follows a visible character: no token of the supported byte-level and
-#: word-end vocabularies spans such a place, so the pieces' ids joined are the text's ids.
-_PIECES = re.compile(r"(?<=\S)(?=[ \n])")
+#: A blank after white space: such gaps are encoded as a whole.
+_WIDE_GAP = re.compile(r"\s ")
+#: A place between a visible character and a blank.
+_EDGE = re.compile(r"(?<=\S)(?= )")
+
+
+class _Known(dict):
+    """Ids by piece, encoded when first asked for; once `limit` pieces are known, later ones are not remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, before: str, limit: int):
+        super().__init__()
+        self._encode, self._before, self._limit = tokenizer.encode, before, limit
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self._encode(self._before + piece, add_special_tokens=False).ids
+        ids = b"".join([i.to_bytes(4, "little") for i in found])
+        if len(self) < self._limit:
+            self[piece] = ids
+        return ids
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file, remembering up to `remembered` pieces to save repeated work."""
+    """Encodes texts with a tokenizer file.
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    No token of the supported byte-level and word-end vocabularies spans the place between a visible character and a
+    blank. Pieces between such places are therefore encoded on their own, and joined they give the text's ids.
+    """
+
+    def __init__(self, path: str, remembered: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._remembered = remembered
-        self._known: dict[str, bytes] = {}
+        self._first = _Known(self._tokenizer, "", remembered // 10)
+        self._later = _Known(self._tokenizer, " ", remembered)
 
     @property
     def size(self) -> int:
@@ -29,13 +50,13 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers, without added special tokens."""
-        pieces = _PIECES.split(text)
-        known = self._known
-        new = list(dict.fromkeys(piece for piece in pieces if piece not in known))
-        if new:
-            if len(known) + len(new) > self._remembered:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            for piece, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[piece] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return b"".join([known[piece] for piece in pieces])
+        if _WIDE_GAP.search(text):
+            return b"".join([self._first[piece] for piece in _EDGE.split(text)])
+        first, *later = text.split(" ")
+        return self._first[first] + b"".join(map(self._later.__getitem__, later))
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """The process's own encoder for a tokenizer file, kept from task to task."""
+    return Encoder(path)
