@@ -4,7 +4,7 @@ Two documents link when the Jaccard similarity of their sets of distinct 5-grams
 least 80 % of its 5-grams in common with the other, and three steps follow from that:
 
 1. Equal sets are one class; only one document of each takes part.
-2. A document with over 20 % of its 5-grams in no other class has no partner and leaves. For long documents a fixed third
+2. A document with over 20 % of its 5-grams in no other class has no partner and leaves. For long documents a fixed quarter
    of all possible 5-grams is enough to see this.
 3. What is left is ordered by rarity. The rarest fifth of a set must meet the rarest fifth of a partner's, so documents
    that share one of those 5-grams belong to one neighbourhood, and all partners of a document are in its neighbourhood.
@@ -25,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.llm.broadcasts import broadcast_if_small
 from staylake.llm.intervals import interval_tree
 from staylake.llm.words import SPACED, blocks, mixed, prefix_hashes, runs, span_hashes, window_hashes
 from staylake.operators.graph import star_components
 from staylake.sources.storage import freeze
 
 GRAM = 5
-#: Sets above this size are first looked at by a third of their 5-grams.
+#: Sets above this size are first looked at by a quarter of their 5-grams.
 LONG = 200
 #: Most sets in one block of a neighbourhood.
 BLOCK_SETS = 2_000
@@ -98,7 +99,7 @@ def grams_of(texts: DataFrame) -> DataFrame:
 
 
 def sampled_grams(texts: DataFrame) -> DataFrame:
-    """Rows (set_hash, gram, third): of long sets a third of the 5-grams, chosen by content, of short sets all.
+    """Rows (set_hash, gram, sampled): of long sets a quarter of the 5-grams, chosen by content, of short sets all.
 
     Partners may lie on both sides of the limit. Sets somewhat above it therefore give both, kept apart by another hash.
     """
@@ -106,36 +107,37 @@ def sampled_grams(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for _, grams, text, count in _gram_sets(batch.column(0)):
                 sizes, keys = _set_hashes(grams, text, count)
-                third = (sizes[text] > LONG) & (grams % np.uint64(3) == 0)
+                sampled = (sizes[text] > LONG) & (grams % np.uint64(4) == 0)
                 whole = sizes[text] <= LONG * 5 // 4
-                given = np.concatenate([mixed(grams[third]), grams[whole]])
+                given = np.concatenate([mixed(grams[sampled]), grams[whole]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[np.concatenate([text[third], text[whole]])]), pa.array(given.view(np.int64)),
-                     pa.array(np.arange(len(given)) < np.count_nonzero(third))], names=["set_hash", "gram", "third"])
+                    [pa.array(keys[np.concatenate([text[sampled], text[whole]])]), pa.array(given.view(np.int64)),
+                     pa.array(np.arange(len(given)) < np.count_nonzero(sampled))], names=["set_hash", "gram", "sampled"])
 
-    return texts.select("text").mapInArrow(run, "set_hash long, gram long, third boolean")
+    return texts.select("text").mapInArrow(run, "set_hash long, gram long, sampled boolean")
 
 
 def partnered(documents: DataFrame, summaries: DataFrame) -> DataFrame:
     """One text of each set that may have a partner: those with few 5-grams that no other set has (step 2)."""
-    alone = (sampled_grams(documents).groupBy("gram", "third")
+    alone = (sampled_grams(documents).groupBy("gram", "sampled")
              .agg(F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("last"))
              .filter(F.col("set_hash") == F.col("last")).groupBy("set_hash")
-             .agg(F.count_if("third").alias("third"), F.count_if(~F.col("third")).alias("whole")))
-    few = [5 * F.coalesce(c, F.lit(0)) <= F.col("n_shingles") for c in ("third", "whole")]
+             .agg(F.count_if("sampled").alias("sampled"), F.count_if(~F.col("sampled")).alias("whole")))
+    few = [5 * F.coalesce(c, F.lit(0)) <= F.col("n_shingles") for c in ("sampled", "whole")]
     possible = ((F.col("n_shingles") > LONG) & few[0]) | ((F.col("n_shingles") <= LONG * 5 // 4) & few[1])
     sets = summaries.filter("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    chosen = sets.join(alone, "set_hash", "left").filter(possible).select("doc_id").distinct()
-    return documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
+    chosen = freeze(sets.join(alone, "set_hash", "left").filter(possible).select("doc_id").distinct())
+    return documents.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id", "left_semi")
 
 
 def shared_members(grams: DataFrame) -> DataFrame:
     """Sets (set_hash, n) with the members that others have too, rarest first (`members`), and the leading ones (`rare`).
 
-    A set and its partner have a member in common among the rarest fifth of each.
+    A set and its partner have a member in common among the rarest fifth of each. A set given twice lists its members
+    twice, which only makes its leading part longer.
     """
     common = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    members = F.array_distinct(F.sort_array(F.collect_list(F.struct("df", "gram"))))
+    members = F.sort_array(F.collect_list(F.struct("df", "gram")))
     alone = F.col("n") - F.size("members")
     return (grams.join(common, "gram").groupBy("set_hash", "n").agg(members.alias("members"))
             .withColumn("lead", (F.floor(F.col("n") / 5) + 1 - alone).cast("int")).filter("lead > 0")
@@ -196,7 +198,7 @@ def connect_sets(grams: list[np.ndarray], sizes: np.ndarray) -> list[tuple[int,
     rank = np.empty(len(vocabulary), np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(vocabulary))
     ends = np.cumsum([len(g) for g in grams])
-    tree = SetTree([np.sort(part) for part in np.split(rank[members], ends[:-1])], sizes, len(vocabulary))
+    tree = SetTree([np.unique(part) for part in np.split(rank[members], ends[:-1])], sizes, len(vocabulary))
     return [(tree.order[i], tree.order[k]) for i in range(len(grams)) for k in tree.connect(i)]
 
 
