@@ -32,6 +32,8 @@ from staylake.sources.storage import freeze
 
 #: Bytes of a passage, and of the strings that choose positions.
 PASSAGE, SEED = 400, 64
+#: Chosen positions that one call of the comparison takes, on average.
+SEEDS_PER_CALL = 5_000
 _HIGHEST = np.uint64(2**64 - 1)
 
 
@@ -155,13 +157,47 @@ def maximal_repeats(lefts: list[bytes], rights: list[bytes], passage: int) -> It
                 yield group.depth, interval.depth, places, members[group.alone()].tolist()
 
 
-def covered(lefts: list[bytes], rights: list[bytes], passage: int) -> list[list[tuple[int, int]]]:
-    """For each occurrence the stretches (bytes to the left, bytes to the right) that some other one repeats."""
-    found: list[list[tuple[int, int]]] = [[] for _ in lefts]
-    for left, right, _, closest in maximal_repeats(lefts, rights, passage):
-        for k in closest:
-            found[k].append((left, right))
-    return found
+class _Least:
+    """Least values of ranges of an array, from tables of doubling width."""
+
+    def __init__(self, values: np.ndarray):
+        self._tables = [values]
+        while 2 ** len(self._tables) <= len(values):
+            last, half = self._tables[-1], 2 ** (len(self._tables) - 1)
+            self._tables.append(np.minimum(last[:-half], last[half:]))
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        out = np.empty(len(starts), np.int64)
+        level = np.frexp(ends - starts)[1] - 1
+        for one in np.unique(level).tolist():
+            at, table = level == one, self._tables[one]
+            out[at] = np.minimum(table[starts[at]], table[ends[at] - 2**one])
+        return out
+
+
+def covered(lefts: list[bytes], rights: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of occurrences that another one repeats: (occurrence, bytes to the left, bytes to the right).
+
+    These are the ends of all `maximal_repeats`, but only the furthest for each occurrence: of the occurrences that go on
+    alike to the right, the closest to the left is next to it in the order of the texts to the left.
+    """
+    order = np.array(sorted(range(len(rights)), key=rights.__getitem__))
+    by_left = np.array(sorted(range(len(lefts)), key=lefts.__getitem__))
+    rank = np.empty(len(order), np.int64)
+    rank[by_left] = np.arange(len(order))
+    least = _Least(np.array([0] + [agreement(lefts[a], lefts[b]) for a, b in zip(by_left[:-1], by_left[1:], strict=True)]))
+    shared = [0] + [agreement(rights[a], rights[b]) for a, b in zip(order[:-1], order[1:], strict=True)]
+    furthest, found = np.full(len(order), -1), []
+    for interval in interval_tree(shared)[1]:  # inner ones first: they reach further to the right
+        if interval.high - interval.low > 1 and interval.depth:
+            ranks = np.sort(rank[order[interval.low : interval.high]])
+            alike = np.concatenate([[0], least(ranks[:-1] + 1, ranks[1:] + 1), [0]])
+            left, who = np.maximum(alike[:-1], alike[1:]), by_left[ranks]
+            new = (left > furthest[who]) & (left + interval.depth >= passage)
+            found.append((who[new], left[new], np.full(int(new.sum()), interval.depth)))
+            furthest[who] = np.maximum(furthest[who], left)
+    empty = np.zeros(0, np.int64)
+    return tuple(np.concatenate(column) for column in zip((empty, empty, empty), *found, strict=True))
 
 
 def repeated_spans(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
@@ -181,32 +217,33 @@ def repeated_spans(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
                                                 F.count(F.lit(1)).alias("n"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("alike", ignore_index=True)
-        lefts, rights = list(rows["left"]), list(rows["right"])
-        found = covered(lefts, rights, passage) if len(rows) > 1 else [[]]
-        for k in np.flatnonzero(rows["n"] > 1).tolist():
-            if len(lefts[k]) + len(rights[k]) >= passage:
-                found[k] = [(len(lefts[k]), len(rights[k]))]
-        out = [(seed, one, left, right) for seed, one, pairs in zip(rows["seed"], rows["alike"], found, strict=True)
-               for left, right in _outer(pairs)]
-        return pd.DataFrame(out, columns=["seed", "alike", "to_left", "to_right"]).astype("int64")
-
-    stretches = freeze(kinds.groupBy("seed").applyInPandas(compare, "seed long, alike long, to_left long, to_right long"))
+        rows = rows.sort_values(["seed", "alike"], ignore_index=True)
+        lefts, rights, many = list(rows["left"]), list(rows["right"]), rows["n"].to_numpy() > 1
+        ends = np.flatnonzero(np.diff(rows["seed"], append=rows["seed"].iloc[-1] - 1)) + 1
+        whole = np.array([len(a) + len(b) >= passage for a, b in zip(lefts, rights, strict=True)]) & many
+        who = [np.flatnonzero(whole)]
+        to_left = [np.array([len(lefts[k]) for k in who[0]], np.int64)]
+        to_right = [np.array([len(rights[k]) for k in who[0]], np.int64)]
+        for first, last in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            if last - first > 1:
+                one, left, right = covered(lefts[first:last], rights[first:last], passage)
+                rest = ~whole[first + one]
+                for column, values in ((who, first + one), (to_left, left), (to_right, right)):
+                    column.append(values[rest])
+        at = np.concatenate(who)
+        return pd.DataFrame({"seed": rows["seed"].to_numpy()[at], "alike": rows["alike"].to_numpy()[at],
+                             "to_left": np.concatenate(to_left), "to_right": np.concatenate(to_right)})
+
+    # Many seeds share a task's call; all occurrences of a seed are in one.
+    calls = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    call = F.pmod(F.xxhash64("seed"), F.lit(int(calls) // SEEDS_PER_CALL + 1)).alias("call")
+    stretches = freeze(kinds.groupBy(call).applyInPandas(compare, "seed long, alike long, to_left long, to_right long"))
     spans = (around.select("seed", "alike", "text_key", "position").join(stretches, ["seed", "alike"])
              .select("text_key", F.struct((F.col("position") - F.col("to_left")).alias("first"),
                                           (F.col("position") + F.col("to_right")).alias("last")).alias("span")))
     return spans.groupBy("text_key").agg(F.collect_set("span").alias("spans"))
 
 
-def _outer(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The stretches that are not inside another; together they cover the same bytes."""
-    out: list[tuple[int, int]] = []
-    for left, right in sorted(set(pairs), reverse=True):
-        if not out or right > out[-1][1]:
-            out.append((left, right))
-    return out
-
-
 def joined(spans: list[dict]) -> list[tuple[int, int]]:
     """Overlapping and touching spans as one."""
     out: list[tuple[int, int]] = []
