@@ -36,7 +36,7 @@ class Encoder:
     blank. Pieces between such places are therefore encoded on their own, and joined they give the text's ids.
     """
 
-    def __init__(self, path: str, remembered: int = 1_200_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
