@@ -27,4 +27,4 @@ def item_key(col: Column) -> Column:
 
 def rtrim_blanks(col: Column) -> Column:
     """Remove trailing U+0020 blanks only; other trailing white space is kept."""
-    return F.regexp_replace(col, " +$", "")
+    return F.rtrim(col)

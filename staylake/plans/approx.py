@@ -12,12 +12,12 @@ from staylake.sources import Tables, job
 
 
 @job
-def approx_distinct_guests_by_hotel_month(db: Tables, relative_error: float = 0.01) -> DataFrame:
-    """Distinct guests per branch and check-in month, estimated with HyperLogLog++ sketches.
+def approx_distinct_guests_by_hotel_month(db: Tables, sketch_bits: int = 14) -> DataFrame:
+    """Distinct guests per branch and check-in month, estimated with HyperLogLog sketches.
 
     Sketches merge map-side, so a branch or guest holding many stays costs one
-    sketch per task, not one row per stay. The standard error is
-    ``relative_error`` (1% by default).
+    sketch per task, not one row per stay. Small groups are counted
+    exactly, and with 2**14 registers the standard error of large ones is below 1%.
     """
     stays = db.reservation.filter(F.col("user_id").isNotNull()).select(
         "reservation_id", "user_id", month_of("check_in_date").alias("month"))
@@ -27,7 +27,7 @@ def approx_distinct_guests_by_hotel_month(db: Tables, relative_error: float = 0.
     reach = (db.overnight_room_reservation.filter(F.col("room_id").isNotNull()).join(rooms, "room_id")
              .join(stays, "reservation_id"))
     return (reach.groupBy("hotel_id", "month")
-            .agg(F.approx_count_distinct("user_id", relative_error).cast("double").alias("est_guests")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).cast("double").alias("est_guests")))
 
 
 @job

@@ -171,7 +171,7 @@ def register_guests(db: Tables, batch: DataFrame, as_of: str = DEFAULT_AS_OF, lo
     matches a stored guest exactly.
     """
     rows = apply_defaults("users", batch, as_of)
-    problems = (missing(rows, ("first_name", "last_name", "email"))
+    problems = (unconvertible(batch, "users") + missing(rows, ("first_name", "last_name", "email"))
                 + too_long(rows, {"first_name": 50, "middle_name": 50, "last_name": 50, "email": 100,
                                   "phone_number": 20})
                 + repeated(rows, ("email",)) + repeated(rows, ("phone_number",))
@@ -187,7 +187,7 @@ def add_feedback(db: Tables, batch: DataFrame, as_of: str = DEFAULT_AS_OF, locat
     ``as_of``; an explicit null stays null.
     """
     rows = apply_defaults("feedback", batch, as_of)
-    problems = (missing(rows, ("rating",)) + out_of_range(rows, "rating", 1, 5)
+    problems = (unconvertible(batch, "feedback") + missing(rows, ("rating",)) + out_of_range(rows, "rating", 1, 5)
                 + unresolved(rows, "reservation_id", db.reservation, "reservation_id"))
     new_rows = assign_ids(db.feedback, rows, "feedback_id",
                           ("reservation_id", "created_at", "rating", "feedback_response"))
@@ -197,7 +197,8 @@ def add_feedback(db: Tables, batch: DataFrame, as_of: str = DEFAULT_AS_OF, locat
 def place_food_orders(db: Tables, batch: DataFrame, location: str | None = None) -> Load:
     """Append food orders all or nothing; details and time may be omitted (no clock default)."""
     rows = apply_defaults("food_order", batch)
-    problems = unresolved(rows, "reservation_id", db.reservation, "reservation_id")
+    problems = (unconvertible(batch, "food_order")
+                + unresolved(rows, "reservation_id", db.reservation, "reservation_id"))
     new_rows = assign_ids(db.food_order, rows, "order_id", ("reservation_id", "created_at", "amount", "order_details"))
     return _finish("food_order", db.food_order, new_rows, problems, location)
 
@@ -210,7 +211,7 @@ def _reservation_batch(db: Tables, batch: DataFrame, as_of, keep: Sequence[str]
     present = [c for c in STAY_ORDER if c in batch.columns]
     rows = apply_defaults("reservation", batch.select(*present, *keep), as_of, keep)
     rows = rows.withColumn("created_at", ts_lit(as_of)).withColumn("status", F.lit("reserved"))
-    problems = (missing(rows, ("check_in_date", "check_out_date"))
+    problems = (unconvertible(batch.select(*present), "reservation") + missing(rows, ("check_in_date", "check_out_date"))
                 + unresolved(rows, "user_id", db.users, "user_id"))
     return rows, problems
 
@@ -226,7 +227,8 @@ def make_reservations(db: Tables, batch: DataFrame, as_of: str = DEFAULT_AS_OF,
 def link_reservation_rooms(db: Tables, batch: DataFrame, location: str | None = None) -> Load:
     """Append stay-to-bedroom links all or nothing; repeated links are kept, overlaps are not checked."""
     rows = apply_defaults("overnight_room_reservation", batch)
-    problems = (unresolved(rows, "reservation_id", db.reservation, "reservation_id")
+    problems = (unconvertible(batch, "overnight_room_reservation")
+                + unresolved(rows, "reservation_id", db.reservation, "reservation_id")
                 + unresolved(rows, "room_id", db.overnight_room, "room_id"))
     return _finish("overnight_room_reservation", db.overnight_room_reservation, rows, problems, location)
 
@@ -243,6 +245,8 @@ def book_stays(db: Tables, batch: DataFrame, as_of: str = DEFAULT_AS_OF, locatio
     wanted = batch.withColumn("room_ids", F.col("room_ids").try_cast("array<bigint>"))
     rows, problems = _reservation_batch(db, wanted, as_of, keep=("room_ids",))
     rooms = rows.select(F.explode("room_ids").alias("room_id"))
+    problems.append(_problem(batch.filter(F.col("room_ids").isNotNull() & F.col("room_ids").try_cast("array<bigint>").isNull()),
+                             "type:room_ids"))
     problems += missing(rooms, ("room_id",)) + unresolved(rooms, "room_id", db.overnight_room, "room_id")
     numbered = assign_ids(db.reservation, rows, "reservation_id", STAY_ORDER)
     links = numbered.select("reservation_id", "user_id", F.explode("room_ids").alias("room_id"))
@@ -261,8 +265,8 @@ def load_hotels(db: Tables, batch: DataFrame, location: str | None = None) -> Lo
     stored); city and country at most 255 characters; managers must exist.
     """
     flat = batch.select("name", "street", "city", "country",
-                        F.col("branch_manager_id").cast("bigint").alias("branch_manager_id"))
-    problems = (missing(flat, ("name",)) + too_long(flat, {"name": 100, "city": 255, "country": 255})
+                        F.col("branch_manager_id").try_cast("bigint").alias("branch_manager_id"))
+    problems = (unconvertible(batch.select("name", "branch_manager_id"), "hotel") + missing(flat, ("name",)) + too_long(flat, {"name": 100, "city": 255, "country": 255})
                 + repeated(flat, ("name",)) + clashing(flat, db.hotel, ("name",))
                 + unresolved(flat, "branch_manager_id", db.users, "user_id"))
     rows = flat.select("name", F.struct("street", "city", "country").alias("hotel_address"), "branch_manager_id")

@@ -143,7 +143,7 @@ def fit_sentiment_model(feedback: DataFrame, seed: int = 23) -> tuple[PipelineMo
         HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 16),
         HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=1 << 16),
         VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features", minDocFreq=0),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01,
                            family="multinomial"),
     ])

@@ -43,38 +43,6 @@ REPORTS = (
 )
 
 
-# DuckDB SQL of each nightly report at the default parameters.
-REPORT_SQL = {
-    "overnight_room_extremes": rooms.OVERNIGHT_ROOM_EXTREMES_SQL,
-    "meeting_room_extremes": rooms.MEETING_ROOM_EXTREMES_SQL,
-    "food_bill": operations.FOOD_BILL_SQL,
-    "stay_history": guests.STAY_HISTORY_SQL,
-    "available_rooms": rooms.AVAILABLE_ROOMS_SQL,
-    "last_stay_food_orders": guests.LAST_STAY_FOOD_ORDERS_SQL,
-    "occupied_rooms": rooms.OCCUPIED_ROOMS_SQL,
-    "active_food_orders": operations.ACTIVE_FOOD_ORDERS_SQL,
-    "top_food_items": operations.TOP_FOOD_ITEMS_SQL,
-    "room_availability_status": rooms.ROOM_AVAILABILITY_STATUS_SQL,
-    "reservation_details": operations.RESERVATION_DETAILS_SQL,
-    "reservations_in_range": operations.RESERVATIONS_IN_RANGE_SQL,
-    "branch_reservations": operations.BRANCH_RESERVATIONS_SQL,
-    "employee_directory": operations.EMPLOYEE_DIRECTORY_SQL,
-    "monthly_revenue": revenue.MONTHLY_REVENUE_SQL,
-    "revenue_by_room_type": revenue.REVENUE_BY_ROOM_TYPE_SQL,
-    "high_cancellation_users": guests.HIGH_CANCELLATION_USERS_SQL,
-    "top_spenders": guests.TOP_SPENDERS_SQL,
-    "most_active_users": guests.MOST_ACTIVE_USERS_SQL,
-    "average_room_price": rooms.AVERAGE_ROOM_PRICE_SQL,
-    "room_satisfaction_trend": rooms.ROOM_SATISFACTION_TREND_SQL,
-    "room_price_bands": rooms.ROOM_PRICE_BANDS_SQL,
-    "hotel_revenue_ranking": revenue.HOTEL_REVENUE_RANKING_SQL,
-}
-
-# Row count of every nightly report at the default as-of time, as DuckDB SQL.
-DAILY_REPORT_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, count(*) AS n_rows FROM ({REPORT_SQL[name]})" for name, _, _ in REPORTS)
-
-
 @job
 def daily_report_snapshots(db: Tables, as_of: str = DEFAULT_AS_OF, output: str | None = None,
                            parallelism: int = 4) -> DataFrame:
