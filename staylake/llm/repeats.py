@@ -32,6 +32,7 @@ from staylake.sources.storage import freeze
 
 #: Bytes of a passage, and of the strings that choose positions.
 PASSAGE, SEED = 400, 64
+SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 #: Chosen positions that one call of the comparison takes, on average.
 SEEDS_PER_CALL = 5_000
 _HIGHEST = np.uint64(2**64 - 1)
@@ -203,14 +204,14 @@ def covered(lefts: list[bytes], rights: list[bytes], passage: int) -> tuple[np.n
 def repeated_spans(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """Rows (text_key, spans): where `texts` (text_key, text; no text twice) have bytes of a repeated passage.
 
-    A passage is any string of `passage` bytes that starts at two places. Spans are [first, last) in bytes and may overlap.
-    Texts without any are left out.
+    A passage is any string of `passage` bytes that starts at two places. Spans are [first, last) in bytes, in order and
+    apart. Texts without any are left out.
     """
     chosen = freeze(chosen_positions(texts, passage))
     again = chosen.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("seed")
     places = freeze(chosen.join(again, "seed").groupBy("text_key")
                     .agg(F.collect_list(F.struct("position", "seed")).alias("places")))
-    around = surroundings(texts.join(broadcast_if_small(places, F.sum(F.size("places"))), "text_key"), passage)
+    around = surroundings(texts.join(places, "text_key"), passage)
     around = around.withColumn("alike", F.xxhash64("left", "right"))
     # Equal surroundings repeat each other entirely, so one of them is compared with the others.
     kinds = around.groupBy("seed", "alike").agg(F.first("left").alias("left"), F.first("right").alias("right"),
@@ -237,21 +238,28 @@ def repeated_spans(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
     # Many seeds share a task's call; all occurrences of a seed are in one.
     calls = places.agg(F.sum(F.size("places"))).first()[0] or 0
     call = F.pmod(F.xxhash64("seed"), F.lit(int(calls) // SEEDS_PER_CALL + 1)).alias("call")
-    stretches = freeze(kinds.groupBy(call).applyInPandas(compare, "seed long, alike long, to_left long, to_right long"))
+    # Not stored: within one plan the texts are shuffled once for both uses of `around`.
+    stretches = kinds.groupBy(call).applyInPandas(compare, "seed long, alike long, to_left long, to_right long")
     spans = (around.select("seed", "alike", "text_key", "position").join(stretches, ["seed", "alike"])
              .select("text_key", F.struct((F.col("position") - F.col("to_left")).alias("first"),
                                           (F.col("position") + F.col("to_right")).alias("last")).alias("span")))
-    return spans.groupBy("text_key").agg(F.collect_set("span").alias("spans"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(1, "spans", pa.array([joined(one.as_py()) for one in batch.column(1)], SPANS))
+
+    return spans.groupBy("text_key").agg(F.collect_set("span").alias("spans")).mapInArrow(
+        join, "text_key long, spans array<struct<first: long, last: long>>")
 
 
-def joined(spans: list[dict]) -> list[tuple[int, int]]:
-    """Overlapping and touching spans as one."""
-    out: list[tuple[int, int]] = []
+def joined(spans: list[dict]) -> list[dict]:
+    """Overlapping and touching spans as one, in order."""
+    out: list[dict] = []
     for first, last in sorted((s["first"], s["last"]) for s in spans):
-        if out and first <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], last))
+        if out and first <= out[-1]["last"]:
+            out[-1]["last"] = max(out[-1]["last"], last)
         else:
-            out.append((first, last))
+            out.append({"first": first, "last": last})
     return out
 
 
@@ -279,17 +287,16 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, as_text: bool =
             kept, removed = [], []
             for given, whole, spans in zip(*(batch.column(c) for c in ("_text", "_whole", "spans")), strict=True):
                 data = given.as_py().encode()
-                gone = [(0, len(data))] if whole.as_py() else joined(spans.as_py() or [])
-                edges = [0, *(edge for span in gone for edge in span), len(data)]
+                gone = [{"first": 0, "last": len(data)}] if whole.as_py() else spans.as_py() or []
+                edges = [0, *(edge for span in gone for edge in (span["first"], span["last"])), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                removed.append([{"first": a, "last": b} for a, b in gone])
-            columns = [batch.column(c) for c in others] + [pa.array(removed, spans_type),
+                removed.append(gone)
+            columns = [batch.column(c) for c in others] + [pa.array(removed, SPANS),
                                                               pa.array([k.decode(errors="ignore") for k in kept]) if as_text
                                                               else pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=[*others, "removed", "kept"])
 
     others = [c for c in documents.columns if c not in ("removed", "kept")]
-    spans_type = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
     span = StructType().add("first", "long").add("last", "long")
     schema = StructType([documents.schema[c] for c in others]).add("removed", ArrayType(span)).add(
         "kept", "string" if as_text else "binary")
