@@ -20,14 +20,21 @@ def without(documents: DataFrame, doc_ids: DataFrame) -> DataFrame:
     return documents.join(broadcast_if_small(freeze(doc_ids.select("doc_id").distinct())), "doc_id", "left_anti")
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of at most 8 MB: a batch is held on both sides, once for each core."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def drop_bad_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop what the quality rules reject. A repeated id goes only if all its rows are rejected."""
+    short_batches(spark)
     judged = quality_rules.judge(documents, spark.read.parquet(f"{folder}/labels.parquet"))
     return without(documents, judged.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter(~F.col("kept")))
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one row of each repeated id."""
+    short_batches(spark)
     groups = similar_sets.similar_groups(documents)
     rest = without(documents, groups.filter("doc_id <> component_id"))
     repeated = freeze(rest.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 and doc_id is not null"))
@@ -39,6 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut passages that other places repeat out of the texts; documents of which nothing is left go."""
+    short_batches(spark)
     found = repeats.remove_repeats(documents, as_text=True)
     cut = F.size("removed") > 0
     return (found.withColumn("text", F.when(cut, F.col("kept")).otherwise(F.col("text")))
@@ -48,12 +56,14 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is evaluation items."""
+    short_batches(spark)
     judged = decontamination.contamination(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return without(documents, judged.filter("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Pack the tokens of what is left into sequences of at most 2,048."""
+    short_batches(spark)
     return packing.pack_documents(documents)
 
 

@@ -283,7 +283,7 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, as_text: bool =
     rows = keyed.join(broadcast_if_small(found, F.sum(F.greatest(F.size("spans"), F.lit(1)))), "_key", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(first, 500) for whole in batches for first in range(0, whole.num_rows, 500)):
             kept, removed = [], []
             for given, whole, spans in zip(*(batch.column(c) for c in ("_text", "_whole", "spans")), strict=True):
                 data = given.as_py().encode()

@@ -1,6 +1,6 @@
 """Words, lines and n-grams of whole Arrow text columns as numpy arrays.
 
-Texts are read as UTF-8 bytes in blocks of about a megabyte, so memory follows the longest single text and not the
+Texts are read as UTF-8 bytes in blocks of about 256 KB, so memory follows the longest single text and not the
 batch. Hashes are 64-bit and depend on the content alone, so equal words and n-grams meet across tasks and runs.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
