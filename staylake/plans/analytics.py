@@ -298,15 +298,18 @@ WHERE rank <= 5
 """
 
 
+def _room_nights(db: Tables, rooms: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each (hotel_id, room_id, night) that a live stay holds, once. Stays meet their rooms before they become nights."""
+    links = db.overnight_room_reservation.filter(F.col("room_id").isNotNull()).join(rooms, "room_id")
+    return held_nights(live(db.reservation).join(links, "reservation_id"), ["hotel_id", "room_id"], first, last).distinct()
+
+
 @job
 def daily_occupancy(db: Tables, from_date: str = "2026-11-01", to_date: str = "2026-11-30") -> DataFrame:
     """Occupied bedrooms and occupancy share per branch and night, zeros included."""
     first, last = parse_date(from_date), parse_date(to_date)
     rooms = db.overnight_room.filter(F.col("hotel_id").isNotNull()).select("room_id", "hotel_id")
-    occupied = (held_nights(live(db.reservation), ["reservation_id"], first, last)
-                .join(db.overnight_room_reservation.filter(F.col("room_id").isNotNull()), "reservation_id")
-                .select("room_id", "night").distinct()
-                .join(rooms, "room_id")
+    occupied = (_room_nights(db, rooms, first, last)
                 .groupBy("hotel_id", "night").agg(F.count(F.lit(1)).alias("occupied_rooms")))
     totals = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("total_rooms"))
     grid = totals.select("hotel_id", "total_rooms",
@@ -347,10 +350,7 @@ def occupancy_rate_by_hotel_month(db: Tables, from_month: str = "2024-01", to_mo
     """Room-nights sold against room-nights available per branch and calendar month, zeros included."""
     first, last = _month_bounds(from_month, to_month)
     rooms = db.overnight_room.filter(F.col("hotel_id").isNotNull()).select("room_id", "hotel_id")
-    sold = (held_nights(live(db.reservation), ["reservation_id"], first, last)
-            .join(db.overnight_room_reservation.filter(F.col("room_id").isNotNull()), "reservation_id")
-            .select("room_id", "night").distinct()
-            .join(rooms, "room_id")
+    sold = (_room_nights(db, rooms, first, last)
             .groupBy("hotel_id", F.trunc("night", "month").alias("month")).agg(F.count(F.lit(1)).alias("sold")))
     counts = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
     grid = counts.select("hotel_id", "rooms",
@@ -447,17 +447,16 @@ def revenue_per_available_room(db: Tables, from_month: str = "2024-01", to_month
     per_stay = stay_room.groupBy("reservation_id").agg(F.count(F.lit(1)).alias("n_rooms"))
     share = (stays.join(per_stay, "reservation_id")
              .withColumn("share", F.col("total_cost") / (F.col("n_nights") * F.col("n_rooms")).cast("decimal(20,0)")))
-    held = (held_nights(share, ["reservation_id", "share"], first, last)
-            .join(stay_room, "reservation_id").join(rooms, "room_id"))
-    month = F.trunc("night", "month").alias("month")
-    revenue = held.groupBy("hotel_id", month).agg(F.sum("share").alias("room_revenue"))
-    sold = (held.select("hotel_id", "room_id", "night").distinct()
-            .groupBy("hotel_id", month).agg(F.count(F.lit(1)).alias("sold")))
+    held = held_nights(share.join(stay_room, "reservation_id").join(rooms, "room_id"), ["hotel_id", "room_id", "share"],
+                       first, last)
+    sold = (held.groupBy("hotel_id", "room_id", "night").agg(F.sum("share").alias("share"))
+            .groupBy("hotel_id", F.trunc("night", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("sold"), F.sum("share").alias("room_revenue")))
     counts = rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
     grid = counts.select("hotel_id", "rooms",
                          F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
     available = (F.col("rooms") * F.dayofmonth(F.last_day("month"))).cast("bigint")
-    out = (grid.join(sold, ["hotel_id", "month"], "left").join(revenue, ["hotel_id", "month"], "left")
+    out = (grid.join(sold, ["hotel_id", "month"], "left")
            .select("hotel_id", "month", available.alias("available"),
                    F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"),
                    F.coalesce("room_revenue", F.lit(0)).cast("decimal(20,2)").alias("room_revenue")))

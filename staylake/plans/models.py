@@ -199,19 +199,21 @@ def demand_forecast(db: Tables, as_of: str = DEFAULT_AS_OF, horizon_days: int =
     links = db.overnight_room_reservation.filter(F.col("room_id").isNotNull()).join(rooms, "room_id")
     stays = live(db.reservation).select("reservation_id", "check_in_date", "check_out_date",
                                         F.col("created_at").cast("date").alias("booked"))
-    held = (held_nights(stays, ["reservation_id", "booked"], hist_first, last_night)
-            .join(links, "reservation_id"))
+    held = held_nights(stays.join(links, "reservation_id"), ["hotel_id", "room_id", "booked"], hist_first, last_night)
     # One row per sold room-night with its earliest booking date (unknown booking dates count as late).
     sold = held.groupBy("hotel_id", "room_id", "night").agg(F.min("booked").alias("booked"))
     lead = F.greatest(F.coalesce(F.datediff("night", "booked"), F.lit(0)), F.lit(0))
 
     history = sold.filter(F.col("night") < F.lit(today))
-    by_lead = (history.groupBy("hotel_id", F.least(lead, F.lit(horizon_days)).alias("lead"))
+    counted = (history.groupBy("hotel_id", F.least(lead, F.lit(horizon_days)).alias("lead"))
                .agg(F.count(F.lit(1)).alias("n")))
+    # Every lead has a row, so that one at which nothing was sold has what longer leads had on the books.
+    by_lead = (total_rooms.select("hotel_id", F.explode(F.sequence(F.lit(0), F.lit(horizon_days))).alias("lead"))
+               .join(counted, ["hotel_id", "lead"], "left").fillna(0, subset=["n"]))
     on_books_at = F.sum("n").over(Window.partitionBy("hotel_id").orderBy(F.desc("lead"))
                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     final = F.sum("n").over(Window.partitionBy("hotel_id"))
-    pace = by_lead.select("hotel_id", "lead", (final / on_books_at).alias("pickup_factor"))
+    pace = by_lead.select("hotel_id", "lead", F.try_divide(final, on_books_at).alias("pickup_factor"))
 
     weekday_mean = (history.groupBy("hotel_id", "night").agg(F.count(F.lit(1)).alias("occupied"))
                     .groupBy("hotel_id", F.dayofweek("night").alias("weekday"))
