@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
 from tokenizers import Tokenizer
@@ -12,18 +13,27 @@ from tokenizers import Tokenizer
 _WIDE_GAP = re.compile(r"\s ")
 #: A place between a visible character and a blank.
 _EDGE = re.compile(r"(?<=\S)(?= )")
+#: Places around punctuation and single line ends next to a word. No token spans them either.
+_WORD_END = re.compile(r"(?<=[^\W\d_])(?=[,.;:!?\n])|(?<=\S\n)(?=[^\W\d_])")
 
 
 class _Known(dict):
-    """Ids by piece, encoded when first asked for; once `limit` pieces are known, later ones are not remembered."""
+    """Ids by piece, encoded when first asked for; once `limit` pieces are known, later ones are not remembered.
 
-    def __init__(self, tokenizer: Tokenizer, before: str, limit: int):
+    A word with punctuation is put together from the word and what follows it (looked up in `rest`).
+    """
+
+    def __init__(self, tokenizer: Tokenizer, before: str, limit: int, rest: _Known | None = None):
         super().__init__()
         self._encode, self._before, self._limit = tokenizer.encode, before, limit
+        self._rest = self if rest is None else rest
 
     def __missing__(self, piece: str) -> bytes:
+        word, *rest = _WORD_END.split(piece)
+        if rest:
+            return self[word] + b"".join([self._rest[part] for part in rest])
         found = self._encode(self._before + piece, add_special_tokens=False).ids
-        ids = b"".join([i.to_bytes(4, "little") for i in found])
+        ids = array("I", found).tobytes()
         if len(self) < self._limit:
             self[piece] = ids
         return ids
@@ -41,7 +51,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._first = _Known(self._tokenizer, "", remembered // 10)
-        self._later = _Known(self._tokenizer, " ", remembered)
+        self._later = _Known(self._tokenizer, " ", remembered, self._first)
 
     @property
     def size(self) -> int:
