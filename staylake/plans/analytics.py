@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.functions.dates import month_of, nights, parse_date, shift_months
+from staylake.functions.dates import date_in, month_of, nights, parse_date, shift_months
 from staylake.functions.text import email_key, item_key
 from staylake.operators.nights import held_nights
 from staylake.operators.reach import live, stay_hotels
+from staylake.operators.spend import paid_per_stay
 from staylake.sources import Tables, job
 
 
@@ -202,19 +203,12 @@ FROM b GROUP BY 1
 """
 
 
-def _paid_per_stay(df: DataFrame, key: str, alias: str) -> DataFrame:
-    """Per reservation: distinct rows and non-null amount total, re-delivered copies counted once."""
-    once = _distinct_by(df.filter(F.col("reservation_id").isNotNull()), key)
-    return once.groupBy("reservation_id").agg(F.count(F.lit(1)).alias(f"n_{alias}"),
-                                              F.sum("amount").alias(alias))
-
-
 @job
 def guest_lifetime_value(db: Tables) -> DataFrame:
     """Per guest: stays, completed stays, nights, and de-duplicated room and food spend over all time."""
     zero = F.lit(0).cast("decimal(20,2)")
-    pay = _paid_per_stay(db.payment, "payment_id", "room_paid")
-    food = _paid_per_stay(db.food_order, "order_id", "food_paid")
+    pay = paid_per_stay(db.payment, "payment_id", "room_paid")
+    food = paid_per_stay(db.food_order, "order_id", "food_paid")
     stays = (db.reservation.filter(F.col("user_id").isNotNull())
              .select("reservation_id", "user_id", "status", "check_in_date", "check_out_date")
              .join(pay, "reservation_id", "left").join(food, "reservation_id", "left"))
@@ -253,7 +247,7 @@ FROM s LEFT JOIN room ON room.user_id = s.user_id LEFT JOIN food ON food.user_id
 @job
 def payment_reconciliation(db: Tables) -> DataFrame:
     """Per reservation: agreed cost, distinct payments received and the open balance."""
-    pay = _paid_per_stay(db.payment, "payment_id", "paid")
+    pay = paid_per_stay(db.payment, "payment_id", "paid")
     zero = F.lit(0).cast("decimal(20,2)")
     rows = db.reservation.select("reservation_id", "status", "total_cost").join(pay, "reservation_id", "left")
     paid = F.coalesce("paid", zero).cast("decimal(20,2)")
@@ -607,3 +601,35 @@ SELECT hotel_id, month, band, CAST(rank AS INTEGER) AS rank, phrase, mentions FR
   SELECT *, row_number() OVER (PARTITION BY hotel_id, month, band ORDER BY mentions DESC, phrase) AS rank FROM c)
 WHERE rank <= 5
 """
+
+
+@job
+def branch_staff_load(db: Tables, from_month: str = "2024-01", to_month: str = "2027-03") -> DataFrame:
+    """Stays per front-desk agent and room-nights per cleaner for each branch and month, zeros included.
+
+    A stay counts in the month of its check-in and in each branch where it has a bedroom. Staff count from the month
+    in which their contract starts. A ratio without staff is null.
+    """
+    first, last = _month_bounds(from_month, to_month)
+    monthly = F.expr("INTERVAL 1 MONTH")
+    rooms = db.overnight_room.filter(F.col("hotel_id").isNotNull()).select("room_id", "hotel_id")
+    arriving = (live(db.reservation).filter(date_in("check_in_date", first, last))
+                .filter(F.col("check_out_date") >= F.col("check_in_date"))
+                .select("reservation_id", F.trunc("check_in_date", "month").alias("month")))
+    stays = (arriving.join(stay_hotels(db.overnight_room_reservation, rooms), "reservation_id")
+             .groupBy("hotel_id", "month").agg(F.count_distinct("reservation_id").alias("stays")))
+    sold = (_room_nights(db, rooms, first, last)
+            .groupBy("hotel_id", F.trunc("night", "month").alias("month")).agg(F.count(F.lit(1)).alias("room_nights")))
+    hired = (db.employee_details.filter(F.col("role").isin("front_desk_agent", "cleaner") & (F.col("contract_start") <= F.lit(last)))
+             .groupBy("hotel_id", F.greatest(F.trunc("contract_start", "month"), F.lit(first)).alias("since"))
+             .agg(F.count_if(F.col("role") == "front_desk_agent").alias("agents"),
+                  F.count_if(F.col("role") == "cleaner").alias("cleaners")))
+    staff = (hired.select("hotel_id", "agents", "cleaners", F.explode(F.sequence("since", F.lit(last), monthly)).alias("month"))
+             .groupBy("hotel_id", "month").agg(F.sum("agents").alias("front_desk_agents"), F.sum("cleaners").alias("cleaners")))
+    grid = db.hotel.select("hotel_id", F.explode(F.sequence(F.lit(first), F.lit(last), monthly)).alias("month"))
+    for part in (stays, sold, staff):
+        grid = grid.join(part, ["hotel_id", "month"], "left")
+    counts = ("stays", "room_nights", "front_desk_agents", "cleaners")
+    return (grid.select("hotel_id", "month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+            .withColumn("stays_per_agent", F.try_divide("stays", "front_desk_agents"))
+            .withColumn("room_nights_per_cleaner", F.try_divide("room_nights", "cleaners")))

@@ -69,16 +69,16 @@ def assign_ids(existing: DataFrame, batch: DataFrame, id_col: str, order: Sequen
 
 # ---------------------------------------------------------------- validation
 
-def _problem(rows: DataFrame, name: str) -> DataFrame:
+def problem(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(F.lit(name).alias("problem"))
 
 
 def missing(batch: DataFrame, cols: Sequence[str]) -> list[DataFrame]:
-    return [_problem(batch.filter(F.col(c).isNull()), f"not_null:{c}") for c in cols]
+    return [problem(batch.filter(F.col(c).isNull()), f"not_null:{c}") for c in cols]
 
 
 def too_long(batch: DataFrame, limits: dict[str, int]) -> list[DataFrame]:
-    return [_problem(batch.filter(F.length(rtrim_blanks(F.col(c))) > n), f"varchar({n}):{c}")
+    return [problem(batch.filter(F.length(rtrim_blanks(F.col(c))) > n), f"varchar({n}):{c}")
             for c, n in limits.items()]
 
 
@@ -86,7 +86,7 @@ def repeated(batch: DataFrame, cols: Sequence[str]) -> list[DataFrame]:
     """Non-null values (or value tuples) held by two or more batch rows."""
     present = batch.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
     dup = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    return [_problem(dup, f"repeated:{','.join(cols)}")]
+    return [problem(dup, f"repeated:{','.join(cols)}")]
 
 
 def clashing(batch: DataFrame, stored: DataFrame, cols: Sequence[str]) -> list[DataFrame]:
@@ -98,14 +98,14 @@ def clashing(batch: DataFrame, stored: DataFrame, cols: Sequence[str]) -> list[D
     """
     values = batch.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])).select(*cols).distinct()
     hits = stored.select(*cols).join(values, list(cols), "left_semi")
-    return [_problem(hits, f"exists:{','.join(cols)}")]
+    return [problem(hits, f"exists:{','.join(cols)}")]
 
 
 def unresolved(batch: DataFrame, col: str, parent: DataFrame, parent_col: str) -> list[DataFrame]:
     """Non-null batch references that no parent row holds (parent keys streamed past the batch values)."""
     values = batch.filter(F.col(col).isNotNull()).select(col).distinct()
     found = parent.select(F.col(parent_col).alias(col)).join(values, col, "left_semi")
-    return [_problem(values.join(found, col, "left_anti"), f"reference:{col}")]
+    return [problem(values.join(found, col, "left_anti"), f"reference:{col}")]
 
 
 def out_of_range(batch: DataFrame, col: str, low, high) -> list[DataFrame]:
@@ -114,7 +114,7 @@ def out_of_range(batch: DataFrame, col: str, low, high) -> list[DataFrame]:
         bad = bad | (F.col(col) < low)
     if high is not None:
         bad = bad | (F.col(col) > high)
-    return [_problem(batch.filter(F.col(col).isNotNull() & bad), f"range:{col}")]
+    return [problem(batch.filter(F.col(col).isNotNull() & bad), f"range:{col}")]
 
 
 def unconvertible(raw: DataFrame, table: str) -> list[DataFrame]:
@@ -124,7 +124,7 @@ def unconvertible(raw: DataFrame, table: str) -> list[DataFrame]:
     for c in raw.columns:
         if c in fields:
             bad = F.col(c).isNotNull() & F.col(c).try_cast(fields[c]).isNull()
-            out.append(_problem(raw.filter(bad), f"type:{c}"))
+            out.append(problem(raw.filter(bad), f"type:{c}"))
     return out
 
 
@@ -245,7 +245,7 @@ def book_stays(db: Tables, batch: DataFrame, as_of: str = DEFAULT_AS_OF, locatio
     wanted = batch.withColumn("room_ids", F.col("room_ids").try_cast("array<bigint>"))
     rows, problems = _reservation_batch(db, wanted, as_of, keep=("room_ids",))
     rooms = rows.select(F.explode("room_ids").alias("room_id"))
-    problems.append(_problem(batch.filter(F.col("room_ids").isNotNull() & F.col("room_ids").try_cast("array<bigint>").isNull()),
+    problems.append(problem(batch.filter(F.col("room_ids").isNotNull() & F.col("room_ids").try_cast("array<bigint>").isNull()),
                              "type:room_ids"))
     problems += missing(rooms, ("room_id",)) + unresolved(rooms, "room_id", db.overnight_room, "room_id")
     numbered = assign_ids(db.reservation, rows, "reservation_id", STAY_ORDER)
@@ -284,7 +284,7 @@ def table_problems(db: Tables, table: str, rows: DataFrame) -> list[DataFrame]:
     for t, _rule, cols in UNIQUE_RULES:
         if t == table:
             problems += repeated(rows, cols) + clashing(rows, stored, cols)
-    problems += [_problem(rows.filter(r.bad), r.label) for r in row_rules(table)]
+    problems += [problem(rows.filter(r.bad), r.label) for r in row_rules(table)]
     for r in REFERENCES:
         if r.table == table:
             problems += unresolved(rows, r.column, db[r.parent], r.parent_column)
