@@ -31,9 +31,9 @@ class _Known(dict):
     def __missing__(self, piece: str) -> bytes:
         word, *rest = _WORD_END.split(piece)
         if rest:
-            return self[word] + b"".join([self._rest[part] for part in rest])
-        found = self._encode(self._before + piece, add_special_tokens=False).ids
-        ids = array("I", found).tobytes()
+            ids = self[word] + b"".join([self._rest[part] for part in rest])
+        else:
+            ids = array("I", self._encode(self._before + piece, add_special_tokens=False).ids).tobytes()
         if len(self) < self._limit:
             self[piece] = ids
         return ids
