@@ -16,12 +16,13 @@ Equal documents are looked at once, and so are equal surroundings of a position,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -263,21 +264,21 @@ def joined(spans: list[dict]) -> list[dict]:
     return out
 
 
-def remove_repeats(documents: DataFrame, passage: int = PASSAGE, as_text: bool = False) -> DataFrame:
-    """All `documents` (doc_id, text and others) with `removed`, the spans of repeated passages, and `kept`, the bytes left.
+def cut_out(documents: DataFrame, long_enough: Column, find: Callable[[DataFrame], DataFrame], as_text: bool = False,
+            word: re.Pattern[bytes] | None = None) -> DataFrame:
+    """All `documents` with `removed`, the byte spans that `find` gives for their texts, and `kept`, the bytes left.
 
-    A byte goes if it lies in a string of `passage` bytes that also starts elsewhere, in the same document or another;
-    all copies lose it. Texts are taken as UTF-8, so `kept` may have parts of characters at its
-    cuts; with `as_text` it is a string without those. Null reads as empty and
-    stays whole, as do texts shorter than a passage. Repeated rows count as copies of each other.
+    `find` gets the different texts (text_key, text) for which `long_enough`, a condition on `_text`, holds, and returns
+    rows (text_key, spans). Its spans count bytes, or matches of `word` if that is given. Texts that are there twice go
+    whole.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = documents.withColumn("_text", text).withColumn("_key", F.xxhash64("_text"))
     keyed = keyed.withColumn("_id", F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]))
-    copies = freeze(keyed.filter(F.octet_length("_text") >= passage).groupBy("_key")
+    copies = freeze(keyed.filter(long_enough).groupBy("_key")
                     .agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("_copies")))
     once = keyed.join(broadcast_if_small(copies.select("_key", "_id")), ["_key", "_id"], "left_semi")
-    spans = repeated_spans(once.select(F.col("_key").alias("text_key"), F.col("_text").alias("text")), passage)
+    spans = find(once.select(F.col("_key").alias("text_key"), F.col("_text").alias("text")))
     found = freeze(copies.join(spans.withColumnRenamed("text_key", "_key"), "_key", "left")
                    .filter("_copies > 1 or spans is not null").select("_key", (F.col("_copies") > 1).alias("_whole"), "spans"))
     rows = keyed.join(broadcast_if_small(found, F.sum(F.greatest(F.size("spans"), F.lit(1)))), "_key", "left")
@@ -288,6 +289,9 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, as_text: bool =
             for given, whole, spans in zip(*(batch.column(c) for c in ("_text", "_whole", "spans")), strict=True):
                 data = given.as_py().encode()
                 gone = [{"first": 0, "last": len(data)}] if whole.as_py() else spans.as_py() or []
+                if word and gone and not whole.as_py():
+                    at = [match.span() for match in word.finditer(data)]
+                    gone = [{"first": at[span["first"]][0], "last": at[span["last"] - 1][1]} for span in gone]
                 edges = [0, *(edge for span in gone for edge in (span["first"], span["last"])), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 removed.append(gone)
@@ -303,10 +307,25 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, as_text: bool =
     return rows.select(*[F.col(f"`{c}`") for c in others], "_text", "_whole", "spans").mapInArrow(cut, schema)
 
 
-def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every stored document lies in repeated passages of 400 bytes, and a digest of what is left."""
-    found = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+def remove_repeats(documents: DataFrame, passage: int = PASSAGE, as_text: bool = False) -> DataFrame:
+    """All `documents` (doc_id, text and others) with `removed`, the spans of repeated passages, and `kept`, the bytes left.
+
+    A byte goes if it lies in a string of `passage` bytes that also starts elsewhere, in the same document or another;
+    all copies lose it. Texts are taken as UTF-8, so `kept` may have parts of characters at its
+    cuts; with `as_text` it is a string without those. Null reads as empty and
+    stays whole, as do texts shorter than a passage. Repeated rows count as copies of each other.
+    """
+    return cut_out(documents, F.octet_length("_text") >= passage, lambda texts: repeated_spans(texts, passage), as_text)
+
+
+def removal_report(found: DataFrame) -> DataFrame:
+    """Sizes of what was removed from each document, and a digest of what is left."""
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"])
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every stored document lies in repeated passages of 400 bytes, and a digest of what is left."""
+    return removal_report(remove_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")))

@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from staylake.llm import decontamination, packing, quality_rules, repeats, sharding, similar_sets, token_files, words
+from staylake.llm import (decontamination, edited_repeats, packing, quality_rules, repeats, sharding, similar_sets, token_files,
+                          words)
 from staylake.llm.tokens import Encoder
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -188,6 +189,38 @@ def test_repeats_around_a_string_match_all_pairs():
         assert furthest == expected and groups == expected
 
 
+def test_edited_passages_go_in_all_places(spark):
+    """Made-up texts: a passage with a changed, a missing and an added word in 30 texts, one swapped pair, one self-repeat."""
+    pick = random.Random(7)
+
+    def text(n: int) -> list[str]:
+        return ["".join(pick.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    passage, other, third = text(60), text(55), text(70)
+    texts, expected = {}, {}
+    for k in range(30):
+        copy, at = passage.copy(), pick.randrange(12, 20)
+        copy[at] = "changed"
+        del copy[at + 14]
+        copy.insert(at + 27, "added")
+        before, after = text(40), text(30)
+        texts[k], expected[k] = [*before, *copy, *after], (" ".join(before), " ".join(after))
+    swapped = other.copy()
+    swapped[20] = "changed"
+    a, b, c = text(30), text(30), text(30)
+    texts[30], expected[30] = [*a, *other, *b, *third], (" ".join(a), " ".join(b))
+    texts[31], expected[31] = [*third, *c, *swapped], (" ".join(c),)
+    edited = text(80)
+    again = edited.copy()
+    again[33] = "changed"
+    d, e = text(20), text(100)
+    texts[32], expected[32] = [*edited, *d, *again], (" ".join(d),)
+    texts[33], expected[33] = e, (" ".join(e),)
+    found = edited_repeats.remove_edited_repeats(
+        spark.createDataFrame([(k, " ".join(words)) for k, words in texts.items()], "doc_id long, text string"), as_text=True)
+    assert {r.doc_id: tuple(part.strip() for part in r.kept.split("  ") if part.strip()) for r in found.collect()} == expected
+
+
 def test_items_are_found_as_by_search(spark, documents, rows):
     long = next(text for _, text in rows if text and 100 < len(text.split()) < 400)
     items = [(1, " ".join(long.split()[20:60])), (2, "two, WORDS!"), (3, None), (4, "..."), (None, "one"), (5, "nowhere to be found")]
@@ -243,7 +276,7 @@ def test_empty_tables_give_no_rows(spark, scratch_dir):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     token_files.write_token_files(none, f"{scratch_dir}/none", tokenizer("byte_bpe_50k.json"))
     for result in (sharding.shard_documents(none), packing.pack_documents(none), similar_sets.similar_groups(none),
-                   repeats.remove_repeats(none), decontamination.contamination(none, items), quality_rules.judge(none, labels),
+                   repeats.remove_repeats(none), edited_repeats.remove_edited_repeats(none), decontamination.contamination(none, items), quality_rules.judge(none, labels),
                    token_files.read_token_files(spark, f"{scratch_dir}/none")):
         assert result.count() == 0
 
