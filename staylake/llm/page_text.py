@@ -2,8 +2,8 @@
 
 Pages of one host share a template, and pages whose addresses are alike share most of it. Pages are sorted by host and
 path, and each is aligned with the neighbour whose path agrees longest. Lines of the two are aligned by longest common
-subsequence, and what both have is template and goes. A line is compared by the element it stands in; a paragraph is
-also compared by its words, since paragraphs of two pages differ where their articles do.
+subsequence, and what both have is template and goes. A line is compared by the element it stands in and by its
+words; only a short label outside paragraphs is compared by its element alone, since templates fill such places in.
 
 Two things are settled by markup alone: what a page itself declares as its article stays, so that an article published
 twice is not taken for template, and navigation, forms, adverts and the like go even on a host's only page.
@@ -37,6 +37,9 @@ MARKS = re.compile(
     r"navbar|navigation|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 PARAGRAPHS = frozenset("blockquote dd h1 h2 h3 h4 h5 h6 li p pre td".split())
+#: Labels have fewer words than this and do not end like a sentence.
+LABEL_WORDS = 10
+SENTENCE_END = re.compile(r"[.!?:;,…。！？]\W*$")
 
 
 @dataclass
@@ -45,12 +48,14 @@ class Line:
 
     text: str
     element: str
+    tag: str
     declared: bool
     dropped: bool
 
     @property
     def key(self) -> tuple[str, str]:
-        return (self.element, self.text if self.element.rpartition(">")[2] in PARAGRAPHS else "")
+        label = self.tag not in PARAGRAPHS and len(self.text.split()) < LABEL_WORDS and not SENTENCE_END.search(self.text)
+        return (self.element, "" if label else self.text)
 
 
 @dataclass
@@ -77,8 +82,9 @@ class _Lines(HTMLParser):
         self._parts.clear()
         if text:
             top = self._open[-1]
-            path = ">".join(o.name for o in self._open[1:] if o.tag in BLOCKS)
-            self.lines.append(Line(text, path, top.declared, top.dropped))
+            around = [o for o in self._open if o.tag in BLOCKS]
+            path = ">".join(o.name for o in around)
+            self.lines.append(Line(text, path, around[-1].tag if around else "", top.declared, top.dropped))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:

@@ -44,6 +44,14 @@ def test_article_stays_and_the_rest_goes(spark):
                      6: "Second story", 7: "Text only"}
 
 
+def test_text_outside_a_declared_article_stays(spark):
+    """Made-up pages whose articles stand in classed paragraphs and plain blocks."""
+    page = "<div class='box'>All rights reserved.</div><p class='lead'>%s</p><div class='body'>%s</div>"
+    pages = [(k, f"http://h.com/{k}", page % (f"Lead {k}", f"Story {k} is told here.")) for k in range(3)]
+    found = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Lead {k} Story {k} is told here." for k in range(3)}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert page_text.common_lines(list("axbxc"), list("abc")) == {0, 2, 4}
     assert len(page_text.common_lines(list("abcbdab"), list("bdcaba"))) == 4
