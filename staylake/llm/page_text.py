@@ -5,6 +5,9 @@ path, and each is aligned with the neighbour whose path agrees longest. Lines of
 subsequence, and what both have is template and goes. A line is compared by the element it stands in and by its
 words; only a short label outside paragraphs is compared by its element alone, since templates fill such places in.
 
+Copies of a page and other versions of the same address share their article too, so the neighbour is the nearest page that
+is neither. Pages at the edge of a task's range are compared again once all ranges are known.
+
 Two things are settled by markup alone: what a page itself declares as its article stays, so that an article published
 twice is not taken for template, and navigation, forms, adverts and the like go even on a host's only page.
 """
@@ -13,15 +16,17 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm.url_rules import host_of, path_of
+from staylake.sources.storage import freeze
 
 BLOCKS = frozenset("""address article aside blockquote body br center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select summary
@@ -157,11 +162,46 @@ def main_text(page: list[Line], neighbour: list[Line] | None) -> str:
     return " ".join(line.text for line in page if not line.dropped and id(line) not in shared)
 
 
-def _agreement(a: tuple[str, str], b: tuple[str, str]) -> int:
-    """Characters that two paths share from the start; -1 on different hosts."""
-    if a[0] != b[0]:
-        return -1
-    return next((k for k, (x, y) in enumerate(zip(a[1], b[1], strict=False)) if x != y), min(len(a[1]), len(b[1])))
+@dataclass
+class Page:
+    """A page and the rows that hold it."""
+
+    host: str
+    path: str
+    url: str | None
+    html: str
+    lines: list[Line]
+    rows: list = field(default_factory=list)
+
+
+def page_groups(rows: Iterable[tuple]) -> Iterator[list[Page]]:
+    """Neighbouring rows (row, host, path, url, html) with one address or equal lines, as different pages."""
+    group: dict[tuple, Page] = {}
+    last = None
+    for row, host, path, url, html in rows:
+        html = html or ""
+        lines = last.lines if last and last.html == html else page_lines(html)
+        key = (url, *((line.element, line.text) for line in lines))
+        if last and (host != last.host or url != last.url and lines != last.lines):
+            yield list(group.values())
+            group = {}
+        last = group.setdefault(key, Page(host, path, url, html, lines))
+        last.rows.append(row)
+    if group:
+        yield list(group.values())
+
+
+def _agreement(a: str, b: str) -> int:
+    """Characters that two paths share from the start."""
+    return next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
+def text_beside(page: Page, before: list[Page], after: list[Page]) -> str:
+    """Main text of a page between two groups; of two neighbours whose paths agree as long, the one before counts."""
+    others = [other for other in (*before[-1:], *after[:1])
+              if other.host == page.host and other.url != page.url and other.lines != page.lines]
+    near = max(others, key=lambda other: _agreement(page.path, other.path), default=None)
+    return main_text(page.lines, near.lines if near else None)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -169,35 +209,58 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by one space.
     A null or empty page has an empty text. Rows are kept one for one; other columns are ignored. Pages are spread over
-    tasks by ranges of host and path, so a large host takes many; a page at the edge of a range is compared with its
-    neighbour within the range.
+    tasks by ranges of host and path, so a large host takes many.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def done(before, page, after) -> str:
-            near = max((_agreement(page[0], other[0]), k) for k, other in enumerate((after, before)) if other) if (
-                before or after) else (-1, 0)
-            return main_text(page[1], (after, before)[near[1]][1] if near[0] >= 0 else None)
-
-        ids, urls, texts, before, page = [], [], [], None, None
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for page_id, url, host, path, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                after = ((host, path), page_lines(html or ""))
-                if page:
-                    texts.append(done(before, page, after))
-                ids.append(page_id)
-                urls.append(url)
-                before, page = page, after
-            count = len(texts)
-            yield pa.RecordBatch.from_pydict({"page_id": ids[:count], "url": urls[:count], "text": texts}, schema)
-            ids, urls, texts = ids[count:], urls[count:], []
-        if page:
-            yield pa.RecordBatch.from_pydict({"page_id": ids, "url": urls, "text": [done(before, page, None)]}, schema)
-
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
-    return (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host_of(F.col("url")).alias("host"),
-                         path_of(F.col("url")).alias("path"), "html")
-            .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-            .mapInArrow(run, "page_id long, url string, text string"))
+            for page_id, *rest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                yield page_id, *rest
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, out = TaskContext.get().partitionId() << 32, []
+
+        def add(before: list[Page], group: list[Page], after: list[Page], near: bool) -> None:
+            nonlocal place
+            edge = not before or not after
+            for page in group:
+                place += 1
+                text = None if edge else text_beside(page, before, after)
+                out.extend((page_id, page.url, text, place if edge else None, None, None, None, None) for page_id in page.rows)
+                if near:
+                    out.append((None, page.url, None, None, place, page.host, page.path, page.html))
+
+        groups = page_groups(rows_of(batches))
+        before, group, after, number = [], next(groups, []), next(groups, []), 0
+        while group:
+            following = next(groups, [])
+            # The first and last two groups also go on as pages, from which the texts at the edges are found.
+            add(before, group, after, number < 2 or not following)
+            before, group, after, number = group, after, following, number + 1
+            if len(out) >= 500 or not group:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)],
+                                                 schema=schema)
+                out.clear()
+
+    def run_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, group = [], []
+        for after in (*page_groups(rows_of(batches)), []):
+            found = [(place, text_beside(page, before, after)) for page in group for place in page.rows]
+            yield pa.RecordBatch.from_arrays([pa.array([place for place, _ in found], pa.int64()),
+                                              pa.array([text for _, text in found], pa.string())], names=["edge", "edge_text"])
+            before, group = group, after
+
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("edge", pa.int64()),
+                        ("place", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("html", pa.string())])
+    found = freeze(
+        pages.select(F.col("page_id").cast("long").alias("page_id"), host_of(F.col("url")).alias("host"),
+                     path_of(F.col("url")).alias("path"), "url", "html")
+        .repartitionByRange("host", "path", "url", "page_id").sortWithinPartitions("host", "path", "url", "page_id")
+        .mapInArrow(run, "page_id long, url string, text string, edge long, place long, host string, path string, html string"))
+    # A few pages for each range, so one task takes them all.
+    edges = (found.filter("place is not null").select("place", "host", "path", "url", "html").coalesce(1)
+             .sortWithinPartitions("place").mapInArrow(run_edges, "edge long, edge_text string"))
+    return (found.filter("place is null").join(F.broadcast(edges), "edge", "left")
+            .select("page_id", "url", F.coalesce("text", "edge_text").alias("text")))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,28 @@ def test_text_outside_a_declared_article_stays(spark):
     assert {r.page_id: r.text for r in found} == {k: f"Lead {k} Story {k} is told here." for k in range(3)}
 
 
+def test_copies_and_task_edges_do_not_change_texts(spark):
+    """Made-up pages, some stored again or in another version, give the same texts over one task and over many."""
+    page = "<div>Welcome to our pages, dear reader.</div><p>Story %s</p><p>%s</p>"
+    rows = [(10 * k + copy, f"http://h.com/{k}", page % (k, "old" if copy < 2 else "new")) for k in range(12) for copy in range(3)]
+    rows += [(1000 + k, f"http://h.com/5/{k}", page % ("copied", "often")) for k in range(60)]
+    expected = {10 * k + copy: f"Story {k}" for k in range(12) for copy in range(3)} | {1000 + k: "Story copied often" for k in range(60)}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for count in (1, 7, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", str(count))
+            found = {r.page_id: r.text for r in page_text.extract(pages).collect()}
+            assert found.keys() == expected.keys()
+            assert all(text.startswith(expected[k]) for k, text in found.items())
+            assert count == 1 or found == one
+            one = found
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert page_text.common_lines(list("axbxc"), list("abc")) == {0, 2, 4}
     assert len(page_text.common_lines(list("abcbdab"), list("bdcaba"))) == 4
