@@ -45,9 +45,9 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: st
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that other places repeat out of the texts; documents of which nothing is left go."""
+    """Cut passages of over 50 words that other places repeat out of the texts; documents of which nothing is left go."""
     short_batches(spark)
-    found = repeats.remove_repeats(documents, as_text=True)
+    found = repeats.remove_repeated_words(documents, 51, as_text=True)
     cut = F.size("removed") > 0
     return (found.withColumn("text", F.when(cut, F.col("kept")).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))

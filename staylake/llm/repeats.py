@@ -28,11 +28,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 from staylake.llm.broadcasts import broadcast_if_small
 from staylake.llm.intervals import interval_tree
-from staylake.llm.words import blocks, prefix_hashes, span_hashes
+from staylake.llm.words import SPACED, blocks, prefix_hashes, runs, span_hashes
 from staylake.sources.storage import freeze
 
 #: Bytes of a passage, and of the strings that choose positions.
 PASSAGE, SEED = 400, 64
+#: Characters that stand for a word where passages are counted in words.
+CODE = 8
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 #: Chosen positions that one call of the comparison takes, on average.
 SEEDS_PER_CALL = 5_000
@@ -318,6 +321,37 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, as_text: bool =
     return cut_out(documents, F.octet_length("_text") >= passage, lambda texts: repeated_spans(texts, passage), as_text)
 
 
+def coded_words(texts: DataFrame) -> DataFrame:
+    """`texts` (text_key, text) with CODE characters for every word and nothing between them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                words = runs(block, SPACED)
+                hashes = span_hashes(prefix_hashes(block.data), words.starts, words.ends)
+                codes = ((hashes[:, None] >> np.arange(0, 6 * CODE, 6, dtype=np.uint64) & np.uint64(63)) + np.uint64(48)).astype(
+                    np.uint8).tobytes().decode()
+                ends = (words.offsets * CODE).tolist()
+                coded = [codes[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(coded)), pa.array(coded, pa.string())],
+                                                 names=["text_key", "text"])
+
+    return texts.select("text_key", "text").mapInArrow(run, "text_key long, text string")
+
+
+def remove_repeated_words(documents: DataFrame, words: int, as_text: bool = False) -> DataFrame:
+    """As `remove_repeats`, for passages of `words` words, however many bytes they have.
+
+    Words end at white space, of which kind and amount do not count.
+    """
+    def find(texts: DataFrame) -> DataFrame:
+        spans = F.transform("spans", lambda span: F.struct(F.ceil(span["first"] / CODE).alias("first"),
+                                                           F.floor(span["last"] / CODE).alias("last")))
+        return repeated_spans(coded_words(texts), words * CODE).select("text_key", spans.alias("spans"))
+
+    enough = F.regexp_count("_text", F.lit(r"[^\x20\x09-\x0D]+")) >= words
+    return cut_out(documents, enough, find, as_text, WORD)
+
+
 def removal_report(found: DataFrame) -> DataFrame:
     """Sizes of what was removed from each document, and a digest of what is left."""
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"])

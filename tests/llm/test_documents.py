@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from staylake.llm import (decontamination, edited_repeats, packing, quality_rules, repeats, sharding, similar_sets, token_files,
                           words)
 from staylake.llm.tokens import Encoder
@@ -167,6 +168,20 @@ def test_repeated_passages_match_every_string(documents, rows):
         assert sum(s.last - s.first for s in found[k].removed) == len(gone)
 
 
+def test_pipeline_cuts_passages_of_51_short_words(spark):
+    """Made-up texts that share 51 words, or only 50."""
+    pick = random.Random(11)
+
+    def text(n: int) -> str:
+        return " ".join("".join(pick.choices("abcdefgh", k=4)) for _ in range(n))
+
+    long, short, own = text(51), text(50), [text(30) for _ in range(4)]
+    texts = [f"{own[0]} {long}", f"{long}\n{own[1]}", f"{own[2]} {short}", f"{short} {own[3]}"]
+    documents = spark.createDataFrame([(k, one, len(one)) for k, one in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text.strip() for r in corpus_pipeline.cut_repeated_passages(spark, documents, "").collect()}
+    assert found == {0: own[0], 1: own[1], 2: texts[2], 3: texts[3]}
+
+
 def test_repeats_around_a_string_match_all_pairs():
     pick = random.Random(3)
     for _ in range(200):
