@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs come with a guarantee: few good documents are rejected in any language.
 
-Each document gets a few signals of bad text. For each signal and language, cutoffs are tried from lenient to strict on
-labelled documents held out for the purpose. A cutoff is accepted while an exact binomial test shows that the share of
-good documents it rejects is below the tolerance. Testing in a fixed order and stopping at the first failure needs no
-correction within a signal; over all signals and languages the error level is divided by their number. Without enough
-labels nothing can be shown, and the rule rejects nothing.
+Each document gets a few signals of bad text. For each language, cutoffs for all signals together are tried from lenient to
+strict on labelled documents held out for the purpose. They are accepted while an exact binomial test shows that the share
+of good documents they reject is below the tolerance. Testing in a fixed order and stopping at the first failure needs no
+correction within a language; over all languages the error level is divided by their number. Without enough labels nothing
+can be shown, and the rule rejects nothing.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from staylake.sources.storage import freeze
 
 #: Good documents that all cutoffs of a language together may reject, and the chance that this is exceeded anywhere.
 TOLERANCE, ERROR = 0.05, 0.05
-#: Shares of good documents beyond a tried cutoff, lenient first.
-TRIED = (0.0, 0.0005, 0.001, 0.002, 0.003)
+#: Shares of good documents beyond a tried cutoff of each signal, lenient first; the last is the whole tolerance.
+TRIED = (0.0, 0.0005, 0.001, 0.002, 0.003, 0.004, 0.005, 0.006, 0.008, 0.01, 0.0125, 0.015, 0.02, 0.025, 0.03, 0.04, 0.05)
 #: Labelled documents from which offensive words are learned, and the most words kept.
 LEXICON_SAMPLE, LEXICON_WORDS = 20_000, 10_000
 #: Inflected words are also known by their first bytes.
@@ -152,33 +152,37 @@ def rejects_few(rejected: int, good: int, share: float, error: float) -> bool:
 
 
 def safe_cutoffs(scored: DataFrame, tolerance: float = TOLERANCE, error: float = ERROR) -> DataFrame:
-    """Cutoffs per stratum and signal, for those where one is shown to be safe: stratum, signal, cutoff.
+    """Cutoffs per stratum and signal, for strata where they are shown to be safe together: stratum, signal, cutoff.
 
     `scored` has the good labelled documents: stratum, held (whether held out) and the columns of `signals`. A document is
-    rejected if the signal is above the cutoff.
+    rejected if any signal is above its cutoff.
     """
     names = list(signals())
-    values = F.explode(F.array(*[F.struct(F.lit(n).alias("signal"), F.col(n).alias("value")) for n in names])).alias("one")
-    long = freeze(scored.select("stratum", "held", values).select("stratum", "held", "one.*"))
-    tried = (long.filter(~F.col("held")).groupBy("stratum", "signal")
-             .agg(F.percentile_approx("value", [1 - share for share in TRIED], 100_000).alias("tried")))
-    beyond = F.size(F.filter("tried", lambda cutoff: F.col("value") > cutoff))
-    counts = (long.filter("held").join(tried, ["stratum", "signal"])
-              .groupBy("stratum", "signal", "tried", beyond.alias("beyond")).agg(F.count(F.lit(1)).alias("n")))
-    share, level = tolerance / len(names), error / max(1, len(names) * tried.select("stratum").distinct().count())
+    scored = freeze(scored.select("stratum", "held", *names))
+    tried = freeze(scored.filter(~F.col("held")).groupBy("stratum").agg(*[
+        F.percentile_approx(n, [1 - share for share in TRIED], 100_000).alias(f"tried_{n}") for n in names]))
+
+    def beyond(name: str) -> Column:
+        return F.size(F.filter(f"tried_{name}", lambda cutoff: F.col(name) > cutoff))
+
+    counts = (scored.filter("held").join(tried, "stratum")
+              .groupBy("stratum", F.greatest(*map(beyond, names)).alias("beyond")).agg(F.count(F.lit(1)).alias("n")))
+    level = error / max(1, tried.count())
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         chosen = None
-        for k, cutoff in enumerate(rows["tried"].iloc[0]):
+        for k in range(len(TRIED)):
             # Cutoffs fall along the list, so a value above cutoff k is also above all later ones.
             rejected = int(rows.loc[rows["beyond"] >= len(TRIED) - k, "n"].sum())
-            if not rejects_few(rejected, int(rows["n"].sum()), share, level):
+            if not rejects_few(rejected, int(rows["n"].sum()), tolerance, level):
                 break
-            chosen = cutoff
-        found = rows[["stratum", "signal"]].head(0 if chosen is None else 1)
-        return found.assign(cutoff=chosen)
+            chosen = k
+        return rows[["stratum"]].head(0 if chosen is None else 1).assign(step=chosen)
 
-    return counts.groupBy("stratum", "signal").applyInPandas(choose, "stratum string, signal string, cutoff double")
+    steps = counts.groupBy("stratum").applyInPandas(choose, "stratum string, step int")
+    cutoffs = F.explode(F.array(*[F.struct(F.lit(n).alias("signal"), F.get(f"tried_{n}", F.col("step")).alias("cutoff"))
+                                  for n in names])).alias("one")
+    return tried.join(steps, "stratum").select("stratum", cutoffs).select("stratum", "one.*")
 
 
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -285,6 +285,11 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert quality_rules.rejects_few(0, 1000, 0.01, 0.01) and not quality_rules.rejects_few(0, 100, 0.01, 0.01)
 
 
+def test_a_hundred_held_out_labels_are_enough_for_cutoffs(spark):
+    scored = spark.range(240).selectExpr("'de' as stratum", "id % 2 = 0 as held", *[f"0D as {n}" for n in quality_rules.signals()])
+    assert {r.signal: r.cutoff for r in quality_rules.safe_cutoffs(scored).collect()} == dict.fromkeys(quality_rules.signals(), 0)
+
+
 def test_empty_tables_give_no_rows(spark, scratch_dir):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
