@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from staylake.plans import analytics, approx, graphs, guests, operations, quality, revenue, rooms
+from staylake.plans import analytics, approx, graphs, guests, operations, quality, rebooking, revenue, rooms
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     fn.__name__: fn for fn in (
@@ -28,7 +28,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         analytics.guest_lifetime_value, analytics.payment_reconciliation, analytics.top_food_items_by_month,
         analytics.daily_occupancy, analytics.occupancy_rate_by_hotel_month, analytics.double_booked_rooms,
         analytics.revenue_per_available_room, analytics.meeting_room_utilisation, analytics.room_type_demand,
-        analytics.feedback_topics,
+        analytics.feedback_topics, rebooking.rebooking_plan,
         approx.approx_distinct_guests_by_hotel_month, approx.approx_stay_length_quantiles,
         approx.approx_heavy_food_items, graphs.supervisor_chain, graphs.guest_identity_clusters,
     )
