@@ -12,16 +12,16 @@ quarantine table as JSON with the table name and rule.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylake.functions.rules import row_rules
 from staylake.schema import PRIMARY_KEYS, REFERENCES, SCHEMAS, TABLES, UNIQUE_RULES
 from staylake.sources import Tables, job
+from staylake.sources.runs import finish_run, latest_run, start_run
 from staylake.sources.storage import work_dir
 from staylake.sources.tables import read_table, table_path
 
@@ -29,7 +29,11 @@ STATS_SCHEMA = "table_name string, rows_in bigint, rows_collapsed bigint, rows_q
 
 
 def _flag(rows: DataFrame, keys: list[str], flagged: DataFrame, name: str) -> DataFrame:
-    return rows.join(flagged.select(*keys, F.lit(True).alias(name)), keys, "left")
+    """Mark rows whose keys are flagged. Null keys match nothing; they are spread, so that they do not meet in one task."""
+    unknown = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    spread = rows.withColumn("_spread", F.when(unknown, F.xxhash64(*rows.columns)).otherwise(0))
+    return spread.join(flagged.select(*keys, F.lit(0).cast("long").alias("_spread"), F.lit(True).alias(name)),
+                       [*keys, "_spread"], "left").drop("_spread")
 
 
 def first_broken_rule(table: str, rows: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
@@ -60,34 +64,45 @@ def first_broken_rule(table: str, rows: DataFrame, kept: dict[str, DataFrame]) -
 def clean_and_load(db: Tables, output: str | None = None) -> DataFrame:
     """Split every raw table into kept and quarantined rows, parents before children.
 
-    With ``output``, kept rows are written to ``<output>/clean/<table>.parquet``
-    and bad rows to ``<output>/quarantine`` (partitioned by table), each table
-    replaced as a whole, so a rerun after a stop yields the same tables;
-    children then read their parents' stored clean rows. Returns one row of
-    counts per table.
+    Each run writes a folder of its own in `output`, with typed tables of the kept rows and one quarantine table. It
+    counts once it is finished, so a run that stops is as if it had never been, and a rerun leaves nothing of an earlier
+    one behind; `clean_tables` and `quarantined` read the last finished run. Children are checked against their parents'
+    kept rows. Returns one row of counts per table.
     """
     spark = db.spark
-    out = output or work_dir(spark, "clean_and_load")
-    clean_root = os.path.join(out, "clean")
+    run = start_run(spark, output or work_dir(spark, "clean_and_load"))
     kept: dict[str, DataFrame] = {}
     stats = []
     for table in TABLES:
-        raw = db[table]
-        # Judged once, kept in memory or on local disk for the two writes and the counts;
-        # a lost block is recomputed from the plan.
-        judged = first_broken_rule(table, raw.dropDuplicates(), kept).persist(StorageLevel.MEMORY_AND_DISK)
-        good = judged.filter(F.col("_rule").isNull()).drop("_rule")
-        bad = judged.filter(F.col("_rule").isNotNull()).select(
-            F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
-            F.to_json(F.struct(*SCHEMAS[table].fieldNames())).alias("row"))
-        good.write.mode("overwrite").parquet(table_path(clean_root, table))
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table_name").parquet(os.path.join(out, "quarantine")))
+        # Judged once and stored, because the kept rows, the bad rows and the counts all need it.
+        judging = f"{run}/judged/{table}"
+        first_broken_rule(table, db[table].dropDuplicates(), kept).write.parquet(judging)
+        judged = spark.read.schema(_judged_schema(table)).parquet(judging)
+        judged.filter(F.col("_rule").isNull()).drop("_rule").write.parquet(table_path(f"{run}/clean", table))
+        (judged.filter(F.col("_rule").isNotNull())
+         .select(F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
+                 F.to_json(F.struct(*SCHEMAS[table].fieldNames())).alias("row"))
+         .write.mode("append").partitionBy("table_name").parquet(f"{run}/quarantine"))
         counts = judged.agg(F.count(F.lit(1)).alias("distinct_rows"),
                             F.count_if(F.col("_rule").isNull()).alias("kept")).first()
-        judged.unpersist()
-        kept[table] = read_table(spark, clean_root, table)
-        rows_in = raw.count()
+        kept[table] = read_table(spark, f"{run}/clean", table)
+        rows_in = db[table].count()
         stats.append((table, rows_in, rows_in - counts["distinct_rows"], counts["distinct_rows"] - counts["kept"],
                       counts["kept"]))
+    finish_run(spark, run)
     return spark.createDataFrame(stats, STATS_SCHEMA)
+
+
+def _judged_schema(table: str) -> T.StructType:
+    return T.StructType([*SCHEMAS[table].fields, T.StructField("_rule", T.StringType())])
+
+
+def clean_tables(spark: SparkSession, output: str) -> Tables:
+    """The kept rows of the last finished clean load into `output`."""
+    return Tables.read(spark, f"{latest_run(spark, output)}/clean")
+
+
+def quarantined(spark: SparkSession, output: str) -> DataFrame:
+    """The bad rows of the last finished clean load: table_name, the first broken rule, and the row as JSON."""
+    return (spark.read.schema("rule string, row string, table_name string")
+            .parquet(f"{latest_run(spark, output)}/quarantine").select("table_name", "rule", "row"))

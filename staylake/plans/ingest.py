@@ -26,7 +26,7 @@ from staylake.operators.ids import consecutive_ids
 from staylake.schema import (DEFAULTS, NOW, PRIMARY_KEYS, REFERENCES, SCHEMAS, SERIAL_IDS, TABLES, UNIQUE_RULES,
                              cascade_closure, columns)
 from staylake.sources import Tables, job
-from staylake.sources.storage import append_rows, empty_table
+from staylake.sources.storage import append_rows, append_together, empty_table
 
 
 # ---------------------------------------------------------------- defaults and ids
@@ -238,9 +238,9 @@ def book_stays(db: Tables, batch: DataFrame, as_of: str = DEFAULT_AS_OF, locatio
 
     ``batch`` holds the stay columns plus ``room_ids`` (array of bigint). The
     stays are numbered as new reservations and the links use those new ids.
-    Nothing is written unless every stay and every room id is valid. Returns
-    one row per (new reservation, room id), repeated ids repeated; empty when
-    rejected.
+    Nothing is written unless every stay and every room id is valid, and
+    readers see both tables' new rows or neither. Returns one row per (new
+    reservation, room id), repeated ids repeated; empty when rejected.
     """
     wanted = batch.withColumn("room_ids", F.col("room_ids").try_cast("array<bigint>"))
     rows, problems = _reservation_batch(db, wanted, as_of, keep=("room_ids",))
@@ -253,8 +253,7 @@ def book_stays(db: Tables, batch: DataFrame, as_of: str = DEFAULT_AS_OF, locatio
     if broken_rules(problems):
         return links.limit(0)
     if location is not None:
-        append_rows(numbered, location, "reservation")
-        append_rows(links, location, "overnight_room_reservation")
+        append_together({"reservation": numbered, "overnight_room_reservation": links}, location)
     return links
 
 

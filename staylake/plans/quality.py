@@ -13,12 +13,15 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.rules import row_rules
 from staylake.schema import ENUMS, PRIMARY_KEYS, RANGES, REFERENCES, REQUIRED, TABLES, TEXT_LIMITS, UNIQUE_RULES
 from staylake.sources import Tables, job
+from staylake.sources.files import children
+from staylake.sources.runs import finish_run, finished_runs, latest_run, start_run
+from staylake.sources.storage import work_dir
 
 VIOLATION_COLUMNS = ("table_name", "constraint_name", "value", "n_rows")
 
@@ -188,7 +191,7 @@ def _table_candidates(df: DataFrame, table: str, references: bool) -> DataFrame
 
 
 @job
-def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.date | None = None) -> DataFrame:
+def all_violations(db: Tables) -> DataFrame:
     """All violations of all seven checks in one table, tagged by check.
 
     Each table is read in two narrow passes: its key, unique and row-level
@@ -196,16 +199,7 @@ def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.d
     another. Shared keys and unique values are kept, broken row rules are kept
     as they are, and references are anti-joined once against the keys of all
     parent tables together.
-    With ``output``, the report is stored under ``run_date`` (default today),
-    replacing only that date's rows, and the stored rows of that date are
-    returned.
     """
-    if output is not None:
-        day = run_date or dt.date.today()
-        write_integrity_report(integrity_report(db), output, day)
-        stored = db.spark.read.parquet(output)
-        day_lit = F.lit(day if isinstance(day, str) else day.isoformat()).cast("date")
-        return stored.filter(F.col("run_date") == day_lit).drop("run_date")
     rows = _union([c for c in (_table_candidates(db[t], t, False) for t in TABLES) if c is not None])
     keyed = F.col("check").isin("primary_keys", "unique")
     shared = (F.col("n_rows") > 1) | ((F.col("check") == "primary_keys") & F.col("ref").isNull())
@@ -222,12 +216,29 @@ def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.d
             .select("check", "table_name", "constraint_name", formatted, "n_rows"))
 
 
-def write_integrity_report(report: DataFrame, location: str, run_date: str | dt.date) -> None:
-    """Store a report under its run date; rerunning a date replaces only that date's rows."""
-    day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)
-    (report.withColumn("run_date", F.lit(day.isoformat()).cast("date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(location))
+@job
+def integrity_report(db: Tables, output: str | None = None, run_date: str | dt.date | None = None) -> DataFrame:
+    """Store all violations under `run_date` (default today) in `output`, and return what is stored for that date.
+
+    Every run has a folder of its own, and the last finished one of a date counts. Running a date again thus replaces its
+    report, also by an empty one, and a run that stops changes nothing.
+    """
+    day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date) if run_date else dt.date.today()
+    output = output or work_dir(db.spark, "integrity_report")
+    run = start_run(db.spark, f"{output}/run_date={day.isoformat()}")
+    all_violations(db).write.parquet(f"{run}/violations")
+    finish_run(db.spark, run)
+    return stored_reports(db.spark, output).filter(F.col("run_date") == F.lit(day)).drop("run_date")
+
+
+def stored_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The stored violations of all dates, each with its `run_date`."""
+    days = [f"{output}/{name}" for name in children(spark, output) if name.startswith("run_date=")]
+    runs = [f"{latest_run(spark, day)}/violations" for day in days if finished_runs(spark, day)]
+    columns = "check string, table_name string, constraint_name string, value string, n_rows bigint, run_date date"
+    if not runs:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).option("basePath", output).parquet(*runs)
 
 
 def _sql_violations(table: str, rule_sql: str, value_sql: str, where: str, having: str = "") -> str:

@@ -17,11 +17,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when Spark finished writing the folder (its _SUCCESS marker is present)."""
-    return exists(spark, folder.rstrip("/") + "/_SUCCESS")
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, sorted; none if it does not exist."""
+    fs, p = _fs_path(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def make_dir(spark: SparkSession, folder: str) -> None:
+    fs, p = _fs_path(spark, folder)
+    fs.mkdirs(p)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()

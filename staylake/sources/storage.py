@@ -5,12 +5,19 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from staylake.schema import SCHEMAS, TABLES
-from staylake.sources.tables import read_table, table_path
+from staylake.sources.runs import finish_run, start_run
+from staylake.sources.tables import loads_path, read_table, table_parts, table_path
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -58,18 +65,36 @@ def create_tables(spark: SparkSession, location: str) -> DataFrame:
 def scan_table(spark: SparkSession, root: str, table: str = "reservation") -> DataFrame:
     """Read one stored table with its declared schema, every row as stored.
 
-    Fails when a declared column is missing from the stored files or is stored
-    with another type, instead of silently reading nulls.
+    Fails when any stored file misses a declared column or holds it with another type, instead of silently reading
+    nulls. A distributed job reads the schema at the end of every file first.
     """
-    declared = SCHEMAS[table]
-    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(root, table)).schema.fields}
-    for field in declared.fields:
-        if field.name not in stored:
-            raise ValueError(f"{table}.{field.name} is missing from the stored table")
-        if stored[field.name] != field.dataType:
-            raise ValueError(f"{table}.{field.name} is stored as {stored[field.name].simpleString()}, "
-                             f"declared {field.dataType.simpleString()}")
-    return read_table(spark, root, table)
+    rows = read_table(spark, root, table)
+    faults = schema_faults(rows, SCHEMAS[table]).limit(5).collect()
+    if faults:
+        raise ValueError("; ".join(f"{table}.{f.column} is {f.stored or 'missing'} in {f.file}" for f in faults))
+    return rows
+
+
+def schema_faults(rows: DataFrame, declared: T.StructType) -> DataFrame:
+    """Declared columns that a Parquet file behind `rows` lacks (`stored` is null) or stores with another type."""
+    files = [(file,) for file in rows.inputFiles()]
+    expected = {f.name: f.dataType.simpleString() for f in declared.fields}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch.column(0).to_pylist():
+                source, path = fs.FileSystem.from_uri(file)
+                with source.open_input_file(path) as opened:
+                    schema = from_arrow_schema(pq.read_schema(opened), prefer_timestamp_ntz=True)
+                stored = {f.name: f.dataType.simpleString() for f in schema.fields}
+                found += [{"file": file, "column": c, "stored": stored.get(c)} for c, kind in expected.items() if stored.get(c) != kind]
+            yield pa.RecordBatch.from_pylist(found, pa.schema([(c, pa.string()) for c in ("file", "column", "stored")]))
+
+    spark = rows.sparkSession
+    tasks = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
+    return (spark.createDataFrame(files, "file string").repartition(tasks)
+            .mapInArrow(compare, "file string, column string, stored string"))
 
 
 def append_rows(df: DataFrame, location: str, table: str) -> None:
@@ -77,9 +102,19 @@ def append_rows(df: DataFrame, location: str, table: str) -> None:
     df.select(*SCHEMAS[table].fieldNames()).write.mode("append").parquet(table_path(location, table))
 
 
+def append_together(tables: dict[str, DataFrame], location: str) -> None:
+    """Append rows to several stored tables: readers see all of them or, if the load stops on the way, none."""
+    spark = next(iter(tables.values())).sparkSession
+    run = start_run(spark, loads_path(location))
+    for table, df in tables.items():
+        df.select(*SCHEMAS[table].fieldNames()).write.parquet(table_path(run, table))
+    finish_run(spark, run)
+
+
 def empty_table(spark: SparkSession, location: str, table: str) -> None:
     """Replace a stored table by an empty one with the same schema."""
-    spark.createDataFrame([], SCHEMAS[table]).write.mode("overwrite").parquet(table_path(location, table))
+    for path in table_parts(spark, location, table):
+        spark.createDataFrame([], SCHEMAS[table]).write.mode("overwrite").parquet(path)
 
 
 # The stored reservation rows, unchanged, as DuckDB SQL.

@@ -17,15 +17,28 @@ from typing import TypeVar, cast
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.schema import SCHEMAS, TABLES
+from staylake.sources.files import exists
+from staylake.sources.runs import finished_runs
 
 
 def table_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
+def loads_path(root: str) -> str:
+    """Where loads into several tables at once are kept."""
+    return os.path.join(root, "loads")
+
+
+def table_parts(spark: SparkSession, root: str, table: str) -> list[str]:
+    """The folder (or file) of a table, and those of finished loads that added to it along with other tables."""
+    added = [table_path(run, table) for run in finished_runs(spark, loads_path(root))]
+    return [table_path(root, table), *(path for path in added if exists(spark, path))]
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one table with its declared schema; no inference, no row changes."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(root, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(*table_parts(spark, root, table))
 
 
 class Tables:
@@ -38,6 +51,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames)
+        self._given = frozenset(frames)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Tables":
@@ -59,9 +73,11 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new bundle with some tables swapped for other DataFrames."""
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Tables(self.spark, self.root, **merged)
+        return Tables(self.spark, self.root, **{t: self._frames[t] for t in self._given} | frames)
+
+    def stored(self) -> list[str]:
+        """Tables that are read from the folder, not given as DataFrames."""
+        return [t for t in TABLES if self.root is not None and t not in self._given]
 
 
 F_ = TypeVar("F_", bound=Callable[..., DataFrame])

@@ -3,10 +3,9 @@
 Each table is read as an append-only file stream with its declared schema.
 Rollups keep their running aggregates in the state store and rewrite their
 small result table after every micro-batch (complete mode); de-duplicating
-jobs keep the ids already seen in state and append each new id once to a
-file sink, whose commit log makes the output exactly-once. Every job resumes
+jobs look ids up in the clean table and append only new ones. Every job resumes
 from its checkpoint after a stop. Late rows always count: no watermark drops
-them, so state holds one entry per group (month, day, branch) or per id.
+them, so the rollups' state holds one entry per group (month, day, branch).
 
 Each ``start_*`` function starts the query and returns it; the job functions
 of the same name run it until all available input is consumed and return the
@@ -24,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylake.functions.dates import month_of
 from staylake.operators.reach import stay_hotels
 from staylake.schema import SCHEMAS
-from staylake.sources.files import is_dir
+from staylake.sources.files import exists, is_dir
 from staylake.sources.storage import freeze, work_dir
 from staylake.sources.tables import read_table, table_path
 
@@ -82,11 +81,28 @@ def stream_monthly_revenue(spark: SparkSession, root: str, output: str | None =
     return result.select("month", "service_type", F.col("total_amount").cast("decimal(20,2)").alias("total_amount"))
 
 
+def _add_unknown(table: str, key: str, location: str):
+    """Append a micro-batch's rows whose id the clean table does not have yet.
+
+    The clean table itself is the memory: nothing is kept in state, a new checkpoint repeats no row, and a batch that is
+    run again after a stop adds only what is still missing. Stored ids are matched with the batch's own ids first, so the
+    clean table is read once, one column wide, and not shuffled for a small batch.
+    """
+    def write(batch: DataFrame, _epoch: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates([key])
+        if exists(spark, location):
+            stored = spark.read.schema(SCHEMAS[table]).parquet(location).select(key)
+            rows = rows.join(stored.join(batch.select(key).distinct(), key, "left_semi"), key, "left_anti")
+        rows.select(*SCHEMAS[table].fieldNames()).write.mode("append").parquet(location)
+    return write
+
+
 def _start_dedup(spark: SparkSession, root: str, table: str, key: str, output: str, checkpoint: str,
                  trigger: dict) -> StreamingQuery:
-    rows = table_stream(spark, root, table).dropDuplicates([key])
-    return (rows.writeStream.queryName(f"{table}_dedup").format("parquet").outputMode("append")
-            .option("path", output).option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    return (table_stream(spark, root, table).writeStream.queryName(f"{table}_dedup")
+            .foreachBatch(_add_unknown(table, key, output))
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def start_payment_dedup(spark: SparkSession, root: str, output: str, checkpoint: str,

@@ -2,9 +2,16 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from staylake.plans import cleaning, quality
-from staylake.plans.snapshots import REPORTS, daily_report_snapshots
+from staylake.plans.snapshots import REPORTS, daily_report_snapshots, report_snapshot
+from staylake.schema import TABLES
 from staylake.sources import Tables
+from staylake.sources.storage import append_rows
+from staylake.sources.tables import table_path
+from tests.builders import db_of, food, hotel
 from tests.conftest import data_dir
 
 
@@ -15,10 +22,12 @@ def test_clean_tables_pass_all_checks(spark, scratch_dir):
     for r in stats.values():
         assert r.rows_in == r.rows_collapsed + r.rows_quarantined + r.rows_kept
     assert stats["payment"].rows_collapsed > 0 and stats["users"].rows_quarantined > 0
-    clean = Tables.read(spark, os.path.join(scratch_dir, "clean"))
+    clean = cleaning.clean_tables(spark, scratch_dir)
     assert quality.integrity_report(clean).count() == 0
-    quarantined = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
-    assert quarantined.count() == sum(r.rows_quarantined for r in stats.values())
+    assert cleaning.quarantined(spark, scratch_dir).count() == sum(r.rows_quarantined for r in stats.values())
+    # A load of clean tables leaves nothing of the earlier quarantine.
+    again = cleaning.clean_and_load(clean, output=scratch_dir).collect()
+    assert all(r.rows_in == r.rows_kept for r in again) and cleaning.quarantined(spark, scratch_dir).count() == 0
 
 
 def test_clean_and_load_rerun_is_stable(spark, scratch_dir):
@@ -28,6 +37,41 @@ def test_clean_and_load_rerun_is_stable(spark, scratch_dir):
     assert first == second
 
 
+def test_a_stopped_load_is_not_read(spark, scratch_dir):
+    db = db_of(spark, hotel=[hotel(1, "One")])
+    cleaning.clean_and_load(db, output=scratch_dir)
+    late = db.replace(hotel=db.hotel.limit(0), food_order=failing_orders(spark))
+    with pytest.raises(Exception, match="stopped"):
+        cleaning.clean_and_load(late, output=scratch_dir)
+    assert cleaning.clean_tables(spark, scratch_dir).hotel.count() == 1
+
+
+def failing_orders(spark):
+    """An order whose reading fails, to stop a job at the last table."""
+    return db_of(spark, food_order=[food(1, 1, 5, None)]).food_order.withColumn(
+        "order_details", F.raise_error(F.lit("stopped")).cast("string"))
+
+
+def test_a_resumed_snapshot_reads_what_the_stopped_run_saw(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "reports")
+    for table in TABLES:
+        Tables.read(spark, data_dir("sf0.001"))[table].write.parquet(table_path(source, table))
+    db = Tables.read(spark, source)
+    before = db.food_order.select("reservation_id").dropna().distinct().count()
+    with pytest.raises(Exception, match="stopped"):
+        daily_report_snapshots(db.replace(feedback=db.feedback.withColumn("rating", F.raise_error(F.lit("stopped")).cast("int"))),
+                               output=out)
+    append_rows(db_of(spark, food_order=[food(10**9, 10**9, 5, None)]).food_order, source, "food_order")
+
+    def bills():
+        counts = {r.report_name: r.n_rows for r in daily_report_snapshots(Tables.read(spark, source), output=out).collect()}
+        assert report_snapshot(spark, out, "food_bill").count() == counts["food_bill"]
+        return counts["food_bill"]
+
+    assert bills() == before  # resumed
+    assert bills() == before + 1  # a new run of a finished date
+
+
 def test_snapshots_resume_and_count(spark, scratch_dir):
     db = Tables.read(spark, data_dir("sf0.001"))
     out = daily_report_snapshots(db, output=scratch_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylake.plans import ingest
 from staylake.schema import SCHEMAS, TABLES
 from staylake.sources import Tables
-from staylake.sources.storage import create_tables, scan_table
+from staylake.sources.storage import append_together, create_tables, scan_table
 from tests.conftest import data_dir
 
 AS_OF = "2026-11-15 12:00:00"
@@ -137,6 +137,25 @@ def test_book_stays_unknown_room_writes_nothing(spark, store):
     assert Tables.read(spark, store).reservation.count() == before
 
 
+def test_a_load_into_two_tables_that_stops_between_them_is_not_seen(spark, store):
+    db = Tables.read(spark, store)
+    stays, links = db.reservation.limit(3), db.overnight_room_reservation.limit(3)
+    failing = links.withColumn("room_id", F.raise_error(F.lit("stopped")).cast("bigint"))
+    before = db.reservation.count(), db.overnight_room_reservation.count()
+
+    def counts():
+        after = Tables.read(spark, store)
+        return after.reservation.count(), after.overnight_room_reservation.count()
+
+    with pytest.raises(Exception, match="stopped"):
+        append_together({"reservation": stays, "overnight_room_reservation": failing}, store)
+    assert counts() == before
+    append_together({"reservation": stays, "overnight_room_reservation": links}, store)
+    assert counts() == (before[0] + 3, before[1] + 3)
+    ingest.truncate_cascade(Tables.read(spark, store), ("reservation",), location=store)
+    assert counts() == (0, 0)
+
+
 def test_load_hotels_packs_address(spark, store):
     db = Tables.read(spark, store)
     batch = spark.createDataFrame([("Harbor Test #900", None, None, None, None)],
@@ -185,3 +204,13 @@ def test_bulk_load_rejects_values_that_do_not_convert(spark, store):
                                 "hotel_id string, room_number string, price_per_night string, room_type string")
     row = ingest.bulk_load(db, "overnight_room", bad, AS_OF, location=store).first()
     assert not row.accepted and row.rows_after == db.overnight_room.count()
+
+
+def test_scan_table_checks_every_file(spark, scratch_dir):
+    rows = Tables.read(spark, data_dir("sf0.001")).reservation
+    folder = os.path.join(scratch_dir, "reservation.parquet")
+    rows.write.parquet(folder)
+    assert scan_table(spark, scratch_dir).count() == rows.count()
+    rows.limit(5).drop("status").write.mode("append").parquet(folder)
+    with pytest.raises(ValueError, match="reservation.status is missing in"):
+        scan_table(spark, scratch_dir)

@@ -19,7 +19,7 @@ REPORTS = [
     guests.high_cancellation_users, guests.top_spenders, guests.most_active_users, operations.food_bill,
     operations.active_food_orders, operations.top_food_items, operations.reservation_details,
     operations.reservations_in_range, operations.branch_reservations, operations.employee_directory,
-    revenue.monthly_revenue, revenue.revenue_by_room_type, revenue.hotel_revenue_ranking, quality.integrity_report,
+    revenue.monthly_revenue, revenue.revenue_by_room_type, revenue.hotel_revenue_ranking, quality.all_violations,
     analytics.double_booked_rooms, analytics.daily_occupancy, analytics.occupancy_rate_by_hotel_month,
     analytics.guest_lifetime_value, analytics.payment_reconciliation, analytics.top_food_items_by_month,
     analytics.hotel_rating_summary, analytics.repeat_guest_rate_by_hotel, approx.approx_distinct_guests_by_hotel_month,
@@ -59,7 +59,7 @@ def _scanned_tables(df) -> list[str]:
 
 
 def test_nightly_report_reads_each_table_in_two_passes_at_most(spark):
-    scans = _scanned_tables(quality.integrity_report(Tables.read(spark, data_dir("sf0.01"))))
+    scans = _scanned_tables(quality.all_violations(Tables.read(spark, data_dir("sf0.01"))))
     assert all(scans.count(t) <= 3 for t in set(scans))
     assert len(scans) <= 26
 

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylake.plans import quality
 from staylake.sources import Tables
+from tests.builders import db_of
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -36,6 +38,25 @@ def test_report_is_stored_by_run_date_and_rerun_replaces_that_date(spark, scratc
     first = quality.integrity_report(dirty, output=out, run_date="2026-11-14").count()
     quality.integrity_report(Tables.read(spark, data_dir("sf0.001")), output=out, run_date="2026-11-15")
     again = quality.integrity_report(Tables.read(spark, data_dir("sf0.001")), output=out, run_date="2026-11-15")
-    stored = spark.read.parquet(out)
+    stored = quality.stored_reports(spark, out)
     per_day = {str(r.run_date): r["count"] for r in stored.groupBy("run_date").count().collect()}
     assert per_day == {"2026-11-14": first, "2026-11-15": again.count()}
+
+
+def test_repaired_tables_leave_no_old_violations(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "integrity")
+    assert quality.integrity_report(db_of(spark), output=out, run_date="2026-11-13").count() == 0
+    broken = db_of(spark, payment=[{"payment_id": 1, "payment_method": "shells"}])
+    assert quality.integrity_report(broken, output=out, run_date="2026-11-14").count() == 1
+    assert quality.integrity_report(db_of(spark), output=out, run_date="2026-11-14").count() == 0
+    assert quality.stored_reports(spark, out).count() == 0
+
+
+def test_a_stopped_report_changes_nothing(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "integrity")
+    broken = db_of(spark, payment=[{"payment_id": 1, "payment_method": "shells"}])
+    quality.integrity_report(broken, output=out, run_date="2026-11-14")
+    failing = broken.replace(payment=broken.payment.withColumn("payment_method", F.raise_error(F.lit("stopped")).cast("string")))
+    with pytest.raises(Exception, match="stopped"):
+        quality.integrity_report(failing, output=out, run_date="2026-11-14")
+    assert quality.stored_reports(spark, out).count() == 1

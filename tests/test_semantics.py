@@ -130,7 +130,7 @@ def test_empty_tables_give_empty_reports_with_schemas(spark):
     db = db_of(spark)
     for report in (rooms.overnight_room_extremes, rooms.available_rooms, guests.top_spenders, guests.most_active_users,
                    revenue.hotel_revenue_ranking, revenue.monthly_revenue, analytics.double_booked_rooms,
-                   quality.integrity_report, analytics.guest_lifetime_value):
+                   quality.all_violations, analytics.guest_lifetime_value):
         df = report(db)
         assert df.count() == 0 and len(df.columns) > 0
 

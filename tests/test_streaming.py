@@ -70,6 +70,15 @@ def test_food_order_dedup_stream_keeps_each_id_once(spark, scratch_dir, landed):
     assert_same_rows(rows_of_spark(result), rows_of_spark(expected))
 
 
+def test_a_new_checkpoint_repeats_no_stored_payment(spark, scratch_dir, landed):
+    _land(spark, landed, 0)
+    out = os.path.join(scratch_dir, "out")
+    first = jobs.stream_payment_dedup(spark, landed, out, os.path.join(scratch_dir, "lost")).count()
+    _land(spark, landed, 1)
+    result = jobs.stream_payment_dedup(spark, landed, out, os.path.join(scratch_dir, "new"))
+    assert first < result.count() == read_table(spark, data_dir(SOURCE), "payment").select("payment_id").distinct().count()
+
+
 def test_daily_bookings_stream_matches_batch(spark, scratch_dir, landed):
     result = _two_waves(spark, landed, scratch_dir, jobs.stream_daily_bookings)
     res = read_table(spark, landed, "reservation").filter(F.col("created_at").isNotNull())
