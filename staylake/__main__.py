@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 from staylake.catalog import REPORTS
 
+#: Rows printed when no output is given.
+SHOWN = 50
+
 
 def _value(text: str):
     try:
@@ -42,7 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
-        result.show(50, truncate=False)
+        rows = result.limit(SHOWN + 1).collect()
+        spark.createDataFrame(rows[:SHOWN], result.schema).show(SHOWN, truncate=False)
+        if len(rows) > SHOWN:
+            print(f"These are the first {SHOWN} rows; --output stores all of them.")
     return 0
 
 

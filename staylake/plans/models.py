@@ -78,13 +78,19 @@ def cancellation_features(db: Tables) -> DataFrame:
             .withColumn("earlier_stays", F.log1p(F.col("earlier_stays").cast("double"))))
 
 
+def _split(rows: DataFrame, key: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Four fifths of the rows to fit on and the rest to test with, by id, so that no row is ever in both."""
+    held_out = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(5)) == 0
+    return rows.filter(~held_out), rows.filter(held_out)
+
+
 def fit_cancellation_model(db: Tables, seed: int = 17) -> tuple[PipelineModel, float, DataFrame]:
     """Fit on a random 80% of finished stays (completed = 0, canceled = 1); return model, held-out AUC, features."""
     feats = cancellation_features(db)
     labelled = (feats.filter(F.col("status").isin("completed", "canceled")
                              & (F.col("check_in_date") < ts_lit(LABEL_CUTOFF)))
                 .withColumn("label", (F.col("status") == "canceled").cast("double")))
-    train, test = labelled.randomSplit([0.8, 0.2], seed)
+    train, test = _split(labelled, "reservation_id", seed)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(CANCEL_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
@@ -136,7 +142,7 @@ def fit_sentiment_model(feedback: DataFrame, seed: int = 23) -> tuple[PipelineMo
     band_index = F.array_position(F.array(*[F.lit(b) for b in BANDS]), sentiment_band()) - 1
     labelled = _review_text(feedback).filter(F.col("rating").between(1, 5)).withColumn(
         "label", band_index.cast("double"))
-    train, test = labelled.randomSplit([0.8, 0.2], seed)
+    train, test = _split(labelled, "feedback_id", seed)
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{N}']+", gaps=False),
         NGram(n=2, inputCol="words", outputCol="pairs"),

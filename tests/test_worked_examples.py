@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from staylake.plans import approx, guests, ingest, operations, rooms
+from staylake.plans import approx, guests, ingest, operations, revenue, rooms
 from tests.builders import db_of, food, hotel, link, pay, room, stay, user
 
 AS_OF = "2026-11-15 12:00:00"
@@ -77,3 +77,37 @@ def test_small_groups_of_guests_are_counted_exactly(spark):
     db = db_of(spark, hotel=[hotel(k, str(k)) for k in range(60)], overnight_room=[room(k, k) for k in range(60)], reservation=stays,
                overnight_room_reservation=[link(k, k // 10) for k in range(600)])
     assert {round(r.est_guests, 2) for r in approx.approx_distinct_guests_by_hotel_month(db).collect()} == {10.0}
+
+
+def test_mean_prices_per_branch_round_half_up_and_ignore_rooms_without_price(spark):
+    halls = [{"room_id": 1, "hotel_id": 2, "hourly_rate": Decimal(12)}, {"room_id": 2, "hotel_id": 3, "hourly_rate": Decimal(1)}]
+    prices = [room(1, 1, price="10.01"), room(2, 1, price="10.02"), room(3, 1, price=None), room(4, 2, price=None), room(5, None, price=9)]
+    db = db_of(spark, hotel=[hotel(1, "B"), hotel(2, "A")], overnight_room=prices, meeting_room=halls)
+    assert [tuple(r) for r in rooms.average_room_price(db).collect()] == [
+        ("A", "meeting", Decimal("12.00")), ("A", "overnight", None), ("B", "overnight", Decimal("10.02"))]
+
+
+def test_price_bands_include_their_limits(spark):
+    db = db_of(spark, overnight_room=[room(k, 1, price=p) for k, p in enumerate(["159.99", 160, 300, "300.01", None])])
+    assert [(r.room_id, r.price_range) for r in rooms.room_price_bands(db).collect()] == [
+        (0, "affordable"), (1, "standard"), (2, "standard"), (3, "premium"), (4, "premium")]
+
+
+def test_monthly_revenue_counts_every_row_in_its_own_month(spark):
+    db = db_of(spark, payment=[pay(1, 1, 10, "2026-01-31 23:59:59"), pay(1, 1, 10, "2026-01-31 23:59:59"), pay(2, 9, -4, "2026-02-01"),
+                               pay(3, 1, 7, None)],
+               food_order=[food(1, 1, 3, "2026-01-01"), food(2, 1, None, "2026-03-05")])
+    found = [(r.month and (r.month.year, r.month.month, r.month.day), r.service_type, r.total_amount)
+             for r in revenue.monthly_revenue(db).collect()]
+    assert sorted(found[:-1]) == [((2026, 1, 1), "food", 3), ((2026, 1, 1), "room", 20), ((2026, 2, 1), "room", -4), ((2026, 3, 1), "food", None)]
+    assert found[-1] == (None, "room", 7)
+
+
+def test_revenue_by_room_type_counts_a_stay_once_per_bedroom(spark):
+    kinds = ["double", "single", "double", None, "Single"]
+    stays = [stay(1, 1, "2026-01-05", "2026-01-07", cost=50), stay(2, 1, "2026-01-05", "2026-01-07", cost=7, created="2025-01-01"),
+             stay(3, 1, "2026-01-05", "2026-01-07", cost=9, created="2024-12-31 23:59:59")]
+    db = db_of(spark, overnight_room=[room(k, 1, room_type=kind) for k, kind in enumerate(kinds)], reservation=stays,
+               overnight_room_reservation=[link(1, 0), link(1, 0), link(1, 2), link(1, 1), link(1, 3), link(1, 4), link(2, 1), link(3, 1)])
+    assert [(r.month.year, r.room_type, r.total_revenue) for r in revenue.revenue_by_room_type(db, as_of=AS_OF).collect()] == [
+        (2025, "single", 7), (2026, "single", 50), (2026, "double", 150), (2026, "Single", 50), (2026, None, 50)]
