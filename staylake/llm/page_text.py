@@ -9,7 +9,8 @@ Copies of a page and other versions of the same address share their article too,
 is neither. Pages at the edge of a task's range are compared again once all ranges are known.
 
 Two things are settled by markup alone: what a page itself declares as its article stays, so that an article published
-twice is not taken for template, and navigation, forms, adverts and the like go even on a host's only page.
+twice is not taken for template, and navigation, forms, adverts and the like go even on a host's only page. A declared
+article counts in whatever block it stands, and a block that holds most of a page is no sidebar, whatever its name.
 """
 
 from __future__ import annotations
@@ -26,21 +27,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm.url_rules import host_of, path_of
-from staylake.sources.storage import freeze
+from staylake.sources.storage import work_dir
 
 BLOCKS = frozenset("""address article aside blockquote body br center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select summary
 table tbody td tfoot th thead title tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
-DROPPED = frozenset("""aside button datalist dialog footer form head iframe menu nav noscript object option script select
+DROPPED = frozenset("""aside button datalist dialog footer head iframe menu nav noscript object option script select
 style svg template textarea title""".split())
-ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
+ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 #: Words in class or id attributes that mark what is not the article.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|"
-    r"navbar|navigation|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|"
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|masthead|menu|modal|nav|"
+    r"navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies))(?:$|[\s_-])", re.IGNORECASE)
+#: Names such as `has-sidebar` or `no-comments` say what stands beside a block, not what it is.
+BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|hide|no|show|with|without)[_-]\S*", re.IGNORECASE)
 PARAGRAPHS = frozenset("blockquote dd h1 h2 h3 h4 h5 h6 li p pre td".split())
 #: Labels have fewer words than this and do not end like a sentence.
 LABEL_WORDS = 10
@@ -65,10 +69,13 @@ class Line:
 
 @dataclass
 class _Open:
+    """An open element. `doubtful` are the marked blocks and forms around it, which may turn out to hold the article."""
+
     tag: str
     name: str
     declared: bool
     dropped: bool
+    doubtful: tuple[int, ...]
 
 
 @dataclass
@@ -79,8 +86,10 @@ class _Lines(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._open = [_Open("", "", False, False)]
+        self._open = [_Open("", "", False, False, ())]
         self._parts: list[str] = []
+        self._doubtful: list[tuple[int, ...]] = []
+        self._blocks = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
@@ -90,6 +99,7 @@ class _Lines(HTMLParser):
             around = [o for o in self._open if o.tag in BLOCKS]
             path = ">".join(o.name for o in around)
             self.lines.append(Line(text, path, around[-1].tag if around else "", top.declared, top.dropped))
+            self._doubtful.append(top.doubtful)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -101,10 +111,17 @@ class _Lines(HTMLParser):
                         if tag == "p" else ("ul", "ol", "dl", "table"))
         given, around = dict(attrs), self._open[-1]
         marks = f"{given.get('class') or ''} {given.get('id') or ''}".strip()
-        declared = around.declared or tag in ("article", "main") or given.get("role") in ("main", "article")
+        named = BESIDE.sub("", marks) if tag not in ("html", "body", "main") else ""
+        declares = tag in ("article", "main") or given.get("role") in ("main", "article")
+        declared = around.declared or declares
         dropped = (around.dropped or tag in DROPPED or given.get("role") in ROLES or tag == "header" and not declared
-                   or tag not in ("html", "body", "article", "main") and bool(marks and MARKS.search(marks)))
-        self._open.append(_Open(tag, f"{tag}.{marks}" if marks else tag, declared, dropped))
+                   or bool(named and COMMENTS.search(named)))
+        # What a page declares as its article is one, whatever block it stands in.
+        doubtful = () if declares and not around.declared else around.doubtful
+        if tag == "form" or tag != "article" and named and MARKS.search(named):
+            doubtful = (*doubtful, self._blocks)
+            self._blocks += 1
+        self._open.append(_Open(tag, f"{tag}.{marks}" if marks else tag, declared, dropped, doubtful))
 
     def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
         for k in range(len(self._open) - 1, 0, -1):
@@ -124,8 +141,16 @@ class _Lines(HTMLParser):
         self._parts.append(data)
 
     def close(self) -> None:
+        """Drop marked blocks and forms, but for those with most of the text of a page that declares no article."""
         super().close()
         self._end_line()
+        sizes, kept = [0] * self._blocks, [line for line in self.lines if not line.dropped]
+        for line, blocks in zip(self.lines, self._doubtful, strict=True):
+            for block in () if line.dropped else blocks:
+                sizes[block] += len(line.text)
+        most = float("inf") if any(line.declared for line in kept) else sum(len(line.text) for line in kept) / 2
+        for line, blocks in zip(self.lines, self._doubtful, strict=True):
+            line.dropped = line.dropped or any(sizes[block] <= most for block in blocks)
 
 
 def page_lines(html: str) -> list[Line]:
@@ -251,11 +276,13 @@ def extract(pages: DataFrame) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("edge", pa.int64()),
                         ("place", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("html", pa.string())])
-    found = freeze(
-        pages.select(F.col("page_id").cast("long").alias("page_id"), host_of(F.col("url")).alias("host"),
-                     path_of(F.col("url")).alias("path"), "url", "html")
-        .repartitionByRange("host", "path", "url", "page_id").sortWithinPartitions("host", "path", "url", "page_id")
-        .mapInArrow(run, "page_id long, url string, text string, edge long, place long, host string, path string, html string"))
+    location = work_dir(pages.sparkSession, "page-texts")
+    (pages.select(F.col("page_id").cast("long").alias("page_id"), host_of(F.col("url")).alias("host"),
+                  path_of(F.col("url")).alias("path"), "url", "html")
+     .repartitionByRange("host", "path", "url", "page_id").sortWithinPartitions("host", "path", "url", "page_id")
+     .mapInArrow(run, "page_id long, url string, text string, edge long, place long, host string, path string, html string")
+     .write.option("compression", "zstd").parquet(location))
+    found = pages.sparkSession.read.parquet(location)
     # A few pages for each range, so one task takes them all.
     edges = (found.filter("place is not null").select("place", "host", "path", "url", "html").coalesce(1)
              .sortWithinPartitions("place").mapInArrow(run_edges, "edge long, edge_text string"))

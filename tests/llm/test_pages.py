@@ -74,6 +74,24 @@ def test_copies_and_task_edges_do_not_change_texts(spark):
             spark.conf.set(name, value)
 
 
+def test_names_of_outer_blocks_do_not_cost_an_article(spark):
+    """Made-up pages in layouts whose class names speak of sidebars, comments or widgets."""
+    story = "A long enough story about nothing in particular, told twice over."
+    outer = ["form id='aspnetForm'", "div class='content has-sidebar'", "div class='page no-comments'", "div class='elementor-widget box'"]
+    side = "<div class='sidebar'>Side</div><div id='comments'><article class='comment'>Me first!</article></div><form>Name</form>"
+    pages = []
+    for k, tag in enumerate(outer):
+        end = tag.split()[0]
+        pages.append((k, f"http://h{k}.com", f"<{tag}><article><p>{story}</p></article>{side}</{end}>"))
+        pages.append((10 + k, f"http://k{k}.com", f"<{tag}><p>{story}</p>{side}</{end}>"))
+    found = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == 8 and {r.text for r in found} == {story}
+
+
+def test_no_pages_give_no_rows(spark):
+    assert page_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert page_text.common_lines(list("axbxc"), list("abc")) == {0, 2, 4}
     assert len(page_text.common_lines(list("abcbdab"), list("bdcaba"))) == 4
