@@ -44,12 +44,15 @@ class Encoder:
 
     No token of the supported byte-level and word-end vocabularies spans the place between a visible character and a
     blank. Pieces between such places are therefore encoded on their own, and joined they give the text's ids.
+
+    A special token written out in a text, such as an end mark, gives that token's id, as in the tokenizer's own call. With
+    `special_as_text` it is read as the characters it is written with, so that no text can end a document.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 500_000, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         self._first = _Known(self._tokenizer, "", remembered // 10)
         self._later = _Known(self._tokenizer, " ", remembered, self._first)
 

@@ -56,11 +56,13 @@ def tokenizer(name: str) -> str:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_give_the_ids_of_the_whole_text(name, rows):
     plain = Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
-    texts = [text or "" for _, text in rows] + [" a", "a ", "  a   b ", "a\n b\t c", "<|endoftext|> x", "ΑΣ é ́x"]
-    own = Encoder(tokenizer(name), remembered=50)
-    for text in texts:
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts = [text or "" for _, text in rows] + [
+        " a", "a ", "  a   b ", "a\n b\t c", "<|endoftext|> x", "ΑΣ é ́x", "a<|endoftext|>b, c  <|endoftext|>\n.<|endoftext|> "]
+    for as_text in (False, True):
+        plain.encode_special_tokens = as_text
+        own = Encoder(tokenizer(name), remembered=50, special_as_text=as_text)
+        for text in texts:
+            assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_best_fit_uses_the_tightest_bin():
