@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.llm.broadcasts import broadcast_if_small
 from staylake.llm.words import (ALPHANUMERIC, SPACED, Block, Words, blocks, mixed, prefix_hashes, runs, span_hashes,
                                 sums_by_text, window_hashes)
 from staylake.sources.storage import freeze
@@ -165,7 +166,7 @@ def safe_cutoffs(scored: DataFrame, tolerance: float = TOLERANCE, error: float =
     def beyond(name: str) -> Column:
         return F.size(F.filter(f"tried_{name}", lambda cutoff: F.col(name) > cutoff))
 
-    counts = (scored.filter("held").join(tried, "stratum")
+    counts = (scored.filter("held").join(broadcast_if_small(tried), "stratum")
               .groupBy("stratum", F.greatest(*map(beyond, names)).alias("beyond")).agg(F.count(F.lit(1)).alias("n")))
     level = error / max(1, tried.count())
 
@@ -191,7 +192,7 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     `labels` has doc_id, quality and toxic (1 or 0); good documents are those with quality 1 that are not toxic. A
     document is rejected outright (`base_failed`) with under 20 words or with over 30 % of its words in repeated runs,
     and else if a signal is above a cutoff shown to be safe for its language. Null texts have no words. Languages without
-    labels, null among them, get no cutoffs. Repeated ids keep all rows.
+    enough labels get no cutoffs; null counts as a language. Repeated ids keep all rows.
     """
     counted = freeze(measured(documents, offensive_words(documents, labels)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -199,7 +200,9 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")).filter(
         "quality = 1 and coalesce(toxic, 0) = 0")
     cutoffs = safe_cutoffs(scored.filter(~F.col("base_failed")).join(good, "doc_id").withColumn("held", held_out()))
-    by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("signal", "cutoff"))).alias("cut"))
+    # One row for each language, so the documents need not move.
+    by_stratum = broadcast_if_small(freeze(
+        cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("signal", "cutoff"))).alias("cut"))))
     above = [F.coalesce(F.col(n) > F.col("cut")[n], F.lit(False)) for n in signals()]
     rejected = above[0]
     for one in above[1:]:
