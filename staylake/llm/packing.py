@@ -7,6 +7,7 @@ left or merging no longer helps. No task gets more than `items_per_task` items o
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm.tokens import encoder
+from staylake.llm.tokens import Encoder, encoder
 from staylake.sources.storage import freeze
 
 ROUND_SHRINKS_BY = 8
@@ -100,14 +101,15 @@ def pack(items: DataFrame, length: str, capacity: int, items_per_task: int = 100
             .select("_item.*", "sequence_id", before.cast("long").alias("offset")))
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, keep_encoder: bool = True) -> DataFrame:
     """Encode each text, append `end_id`, and cut only what is longer than `capacity`.
 
     Returns doc_id, piece (from 0), start (ids of the document before the piece), length, ids_crc32 (of the ids as
-    little-endian unsigned 32-bit integers) and ids (those bytes). Null reads as the empty text.
+    little-endian unsigned 32-bit integers) and ids (those bytes). Null reads as the empty text. Without `keep_encoder`,
+    workers forget the words they know after each task, which takes more time and leaves later jobs more memory.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer)
+        ids_of = encoder(tokenizer) if keep_encoder else Encoder(tokenizer)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
@@ -125,6 +127,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
                      pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
                      pa.array([zlib.crc32(x) for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+        del ids_of
+        gc.collect()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
@@ -136,10 +140,10 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer)
 
 
-def pack_documents(documents: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str | None = None, capacity: int = 2048, keep_encoder: bool = True) -> DataFrame:
     """Pieces of the documents with the sequence and the offset where each lies.
 
     The token ids stay out of the packing; `token_pieces` gives them again by (doc_id, piece).
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(documents, tokenizer, capacity).drop("ids"), "length", capacity)
+    return pack(token_pieces(documents, tokenizer, capacity, keep_encoder=keep_encoder).drop("ids"), "length", capacity)
