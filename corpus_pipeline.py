@@ -64,7 +64,7 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) ->
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Pack the tokens of what is left into sequences of at most 2,048."""
     short_batches(spark)
-    return packing.pack_documents(documents)
+    return packing.pack_documents(documents, keep_encoder=False)
 
 
 STAGES = [
