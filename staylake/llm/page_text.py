@@ -15,7 +15,9 @@ article counts in whatever block it stands, and a block that holds most of a pag
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -160,6 +162,15 @@ def page_lines(html: str) -> list[Line]:
     return parser.lines
 
 
+def packed(lines: list[Line]) -> bytes:
+    """Lines as compressed JSON, far shorter than the page they come from."""
+    return zlib.compress(json.dumps([[*vars(line).values()] for line in lines], ensure_ascii=False).encode("utf-8", "surrogatepass"), 6)
+
+
+def unpacked(data: bytes) -> list[Line]:
+    return [Line(*values) for values in json.loads(zlib.decompress(data).decode("utf-8", "surrogatepass"))]
+
+
 def common_lines(a: list, b: list) -> set[int]:
     """Indices in `a` of a longest common subsequence of `a` and `b`, by the increasing runs of matching places."""
     places: dict = {}
@@ -194,23 +205,22 @@ class Page:
     host: str
     path: str
     url: str | None
-    html: str
+    data: bytes
     lines: list[Line]
     rows: list = field(default_factory=list)
 
 
 def page_groups(rows: Iterable[tuple]) -> Iterator[list[Page]]:
-    """Neighbouring rows (row, host, path, url, html) with one address or equal lines, as different pages."""
+    """Neighbouring rows (row, host, path, url, packed lines) with one address or equal lines, as different pages."""
     group: dict[tuple, Page] = {}
     last = None
-    for row, host, path, url, html in rows:
-        html = html or ""
-        lines = last.lines if last and last.html == html else page_lines(html)
+    for row, host, path, url, data in rows:
+        lines = last.lines if last and last.data == data else unpacked(data)
         key = (url, *((line.element, line.text) for line in lines))
         if last and (host != last.host or url != last.url and lines != last.lines):
             yield list(group.values())
             group = {}
-        last = group.setdefault(key, Page(host, path, url, html, lines))
+        last = group.setdefault(key, Page(host, path, url, data, lines))
         last.rows.append(row)
     if group:
         yield list(group.values())
@@ -234,8 +244,14 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by one space.
     A null or empty page has an empty text. Rows are kept one for one; other columns are ignored. Pages are spread over
-    tasks by ranges of host and path, so a large host takes many.
+    tasks by ranges of host and path, so a large host takes many. They are cut into lines before they move: dealing by
+    range reads them twice, but only half as much is shuffled.
     """
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [packed(page_lines(html.as_py() or "")) for html in batch.column(4)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(lines, pa.binary())], names=keys + ["lines"])
+
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for page_id, *rest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -252,7 +268,7 @@ def extract(pages: DataFrame) -> DataFrame:
                 text = None if edge else text_beside(page, before, after)
                 out.extend((page_id, page.url, text, place if edge else None, None, None, None, None) for page_id in page.rows)
                 if near:
-                    out.append((None, page.url, None, None, place, page.host, page.path, page.html))
+                    out.append((None, page.url, None, None, place, page.host, page.path, page.data))
 
         groups = page_groups(rows_of(batches))
         before, group, after, number = [], next(groups, []), next(groups, []), 0
@@ -275,16 +291,17 @@ def extract(pages: DataFrame) -> DataFrame:
             before, group = group, after
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("edge", pa.int64()),
-                        ("place", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("html", pa.string())])
-    location = work_dir(pages.sparkSession, "page-texts")
+                        ("place", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("lines", pa.binary())])
+    location, keys = work_dir(pages.sparkSession, "page-texts"), ["page_id", "host", "path", "url"]
     (pages.select(F.col("page_id").cast("long").alias("page_id"), host_of(F.col("url")).alias("host"),
                   path_of(F.col("url")).alias("path"), "url", "html")
+     .mapInArrow(parse, "page_id long, host string, path string, url string, lines binary")
      .repartitionByRange("host", "path", "url", "page_id").sortWithinPartitions("host", "path", "url", "page_id")
-     .mapInArrow(run, "page_id long, url string, text string, edge long, place long, host string, path string, html string")
+     .mapInArrow(run, "page_id long, url string, text string, edge long, place long, host string, path string, lines binary")
      .write.option("compression", "zstd").parquet(location))
     found = pages.sparkSession.read.parquet(location)
     # A few pages for each range, so one task takes them all.
-    edges = (found.filter("place is not null").select("place", "host", "path", "url", "html").coalesce(1)
+    edges = (found.filter("place is not null").select("place", "host", "path", "url", "lines").coalesce(1)
              .sortWithinPartitions("place").mapInArrow(run_edges, "edge long, edge_text string"))
     return (found.filter("place is null").join(F.broadcast(edges), "edge", "left")
             .select("page_id", "url", F.coalesce("text", "edge_text").alias("text")))
