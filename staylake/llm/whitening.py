@@ -191,7 +191,7 @@ def whiten(vectors: DataFrame, column: str = "embedding", components: int = 4) -
     Rows with a null vector or with null or non-finite entries are dropped; all others stay, repeated ones too, with
     their other columns, and get a column `white` with `deviation` and `whitened`, one value per component. Copies of a
     scaled vector count once in the fit, so a vector that fills much of the table does not pull the directions. Shorter
-    vectors count as ending in zeros. A column `white` is replaced. An empty table stays empty.
+    vectors count as ending in zeros, and entries beyond 2 ** 36 as that. A column `white` is replaced. An empty table stays empty.
     """
     vectors = vectors.drop("white") if column != "white" else vectors
     steps = vectors.filter(usable(F.col(column))).withColumn(column, scaled(F.col(column)))
