@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import decontamination, packing, quality_rules, repeats, similar_sets
+from staylake.llm import decontamination, language_mix, packing, quality_rules, repeats, similar_sets
 from staylake.llm.broadcasts import broadcast_if_small
 from staylake.sources.storage import freeze, work_dir
 
@@ -76,11 +76,23 @@ STAGES = [
 ]
 
 
+def apply_stages(spark: SparkSession, folder: str, stages: list) -> list[DataFrame]:
+    """The stored documents and what each of the stages made of them."""
+    location = work_dir(spark, "corpus")
+    results = [spark.read.parquet(f"{folder}/documents.parquet")]
+    for number, (_, stage) in enumerate(stages):
+        stage(spark, results[-1], folder).write.parquet(f"{location}/{number}")
+        results.append(spark.read.parquet(f"{location}/{number}"))
+    return results
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all stages over the stored documents; returns the packed pieces."""
-    location = work_dir(spark, "corpus")
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, documents, folder).write.parquet(f"{location}/{number}")
-        documents = spark.read.parquet(f"{location}/{number}")
-    return documents
+    return apply_stages(spark, folder, STAGES)[-1]
+
+
+def corpus_language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What the filters remove, by language and source. Packing is left out, as it keeps every document whole."""
+    filters = STAGES[:-1]
+    names = ["stored", *(name for name, _ in filters)]
+    return language_mix.language_mix(list(zip(names, apply_stages(spark, folder, filters), strict=True)))
