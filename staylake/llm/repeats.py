@@ -283,13 +283,14 @@ def cut_out(documents: DataFrame, long_enough: Column, find: Callable[[DataFrame
     once = keyed.join(broadcast_if_small(copies.select("_key", "_id")), ["_key", "_id"], "left_semi")
     spans = find(once.select(F.col("_key").alias("text_key"), F.col("_text").alias("text")))
     found = freeze(copies.join(spans.withColumnRenamed("text_key", "_key"), "_key", "left")
-                   .filter("_copies > 1 or spans is not null").select("_key", (F.col("_copies") > 1).alias("_whole"), "spans"))
-    rows = keyed.join(broadcast_if_small(found, F.sum(F.greatest(F.size("spans"), F.lit(1)))), "_key", "left")
+                   .filter("_copies > 1 or spans is not null").select("_key", (F.col("_copies") > 1).alias("_whole"),
+                                                                            F.col("spans").alias("_spans")))
+    rows = keyed.join(broadcast_if_small(found, F.sum(F.greatest(F.size("_spans"), F.lit(1)))), "_key", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(first, 500) for whole in batches for first in range(0, whole.num_rows, 500)):
             kept, removed = [], []
-            for given, whole, spans in zip(*(batch.column(c) for c in ("_text", "_whole", "spans")), strict=True):
+            for given, whole, spans in zip(*(batch.column(c) for c in ("_text", "_whole", "_spans")), strict=True):
                 data = given.as_py().encode()
                 gone = [{"first": 0, "last": len(data)}] if whole.as_py() else spans.as_py() or []
                 if word and gone and not whole.as_py():
@@ -307,7 +308,7 @@ def cut_out(documents: DataFrame, long_enough: Column, find: Callable[[DataFrame
     span = StructType().add("first", "long").add("last", "long")
     schema = StructType([documents.schema[c] for c in others]).add("removed", ArrayType(span)).add(
         "kept", "string" if as_text else "binary")
-    return rows.select(*[F.col(f"`{c}`") for c in others], "_text", "_whole", "spans").mapInArrow(cut, schema)
+    return rows.select(*[F.col(f"`{c}`") for c in others], "_text", "_whole", "_spans").mapInArrow(cut, schema)
 
 
 def remove_repeats(documents: DataFrame, passage: int = PASSAGE, as_text: bool = False) -> DataFrame:
