@@ -75,6 +75,23 @@ def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(_sliding(around, size, np.maximum, np.uint64(0)) == values)
 
 
+def thinned(at: np.ndarray, seeds: np.ndarray, passage: int) -> np.ndarray:
+    """Chosen positions `at` with their `seeds`, without most of those in the middle of long stretches that repeat themselves.
+
+    In a line of one character, every position is chosen. Two passages from its ends all their surroundings are equal, so
+    there one position in half a passage still marks every byte. Near the ends all stay, for passages that go on past them.
+    """
+    if not len(at):
+        return at
+    new = np.concatenate([[True], (np.diff(seeds.view(np.int64)) != 0) | (np.diff(at) > SEED // 2)])
+    begins = np.flatnonzero(new)
+    stretch = np.cumsum(new) - 1
+    first, last = at[begins][stretch], at[np.append(begins[1:], len(at)) - 1][stretch]
+    middle = (at - first > 2 * passage) & (last - at > 2 * passage)
+    cell = at // (passage // 2)
+    return at[~middle | (np.diff(cell, prepend=-1) != 0)]
+
+
 def chosen_positions(texts: DataFrame, passage: int) -> DataFrame:
     """Rows (text_key, position, seed) of the chosen positions of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +103,7 @@ def chosen_positions(texts: DataFrame, passage: int) -> DataFrame:
                     begin, end = int(block.offsets[k]), int(block.offsets[k + 1])
                     own = seeds[begin : end - SEED + 1]
                     at = least_in_windows(own, passage - SEED + 1)
+                    at = thinned(at, own[at], passage)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(at), keys[block.first + k])), pa.array(at), pa.array(own[at].view(np.int64))],
                         names=["text_key", "position", "seed"])
