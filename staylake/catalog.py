@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from staylake.plans import analytics, approx, graphs, guests, operations, quality, rebooking, revenue, rooms
+from staylake.plans import analytics, approx, balances, graphs, guests, operations, planning, quality, rebooking, revenue, rooms
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     fn.__name__: fn for fn in (
@@ -29,6 +29,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         analytics.daily_occupancy, analytics.occupancy_rate_by_hotel_month, analytics.double_booked_rooms,
         analytics.revenue_per_available_room, analytics.meeting_room_utilisation, analytics.room_type_demand,
         analytics.feedback_topics, rebooking.rebooking_plan,
+        planning.free_room_periods, planning.housekeeping_plan, planning.booking_pace, balances.month_end_balances,
         approx.approx_distinct_guests_by_hotel_month, approx.approx_stay_length_quantiles,
         approx.approx_heavy_food_items, graphs.supervisor_chain, graphs.guest_identity_clusters,
     )
