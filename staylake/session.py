@@ -1,7 +1,7 @@
 """Session settings sized for the hotel jobs.
 
-The library never changes a running session; these are the settings to start
-one with. Shuffle partitions are sized so that each holds roughly
+These are the settings to start a session with. In a running one, reading stored
+tables lowers the size up to which shuffle partitions are merged. Shuffle partitions are sized so that each holds roughly
 ``target_partition_bytes`` of shuffled data, adaptive execution coalesces
 small partitions and splits skewed ones (a guest or room holding a large share
 of rows), and Parquet splits match the partition size.
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from staylake.sources.tables import PARTITION_BYTES, PARTITION_SETTING
+
 MB = 1 << 20
 
 
@@ -20,7 +22,7 @@ def recommended_settings(total_cores: int, shuffle_bytes: int = 0, target_partit
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        PARTITION_SETTING: str(PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

@@ -1,6 +1,10 @@
-"""Recommended session settings scale shuffle partitions with the shuffled volume."""
+"""Session settings scale shuffle partitions with the shuffled volume and keep merged ones small."""
+
+import pytest
 
 from staylake.session import MB, recommended_settings
+from staylake.sources import Tables
+from staylake.sources.tables import PARTITION_BYTES, PARTITION_SETTING
 
 
 def test_partitions_follow_cores_then_volume():
@@ -9,3 +13,12 @@ def test_partitions_follow_cores_then_volume():
     big = recommended_settings(total_cores=64, shuffle_bytes=100 * 1024 * 1024 * MB)
     assert big["spark.sql.shuffle.partitions"] == str(100 * 1024 * 4)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+@pytest.mark.parametrize(("before", "after"), [(None, PARTITION_BYTES), ("1g", PARTITION_BYTES), ("65536KB", PARTITION_BYTES), ("2m", "2m")])
+def test_stored_tables_are_shuffled_in_small_partitions(spark, before, after):
+    session = spark.newSession()
+    if before:
+        session.conf.set(PARTITION_SETTING, before)
+    Tables.read(session, "/nowhere")
+    assert session.conf.get(PARTITION_SETTING) == str(after)
