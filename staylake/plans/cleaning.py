@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,22 +28,34 @@ from staylake.sources.tables import read_table, table_path
 STATS_SCHEMA = "table_name string, rows_in bigint, rows_collapsed bigint, rows_quarantined bigint, rows_kept bigint"
 
 
-def _flag(rows: DataFrame, keys: list[str], flagged: DataFrame, name: str) -> DataFrame:
-    """Mark rows whose keys are flagged. Null keys match nothing; they are spread, so that they do not meet in one task."""
+def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_spread``, by which rows with null keys differ, so that they do not meet in one task."""
     unknown = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    spread = rows.withColumn("_spread", F.when(unknown, F.xxhash64(*rows.columns)).otherwise(0))
-    return spread.join(flagged.select(*keys, F.lit(0).cast("long").alias("_spread"), F.lit(True).alias(name)),
+    return rows.withColumn("_spread", F.when(unknown, F.xxhash64(*rows.columns)).otherwise(0))
+
+
+def _distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Collapse identical copies and add ``_pk_rows``, how many different rows hold the key.
+
+    Copies share their key, so one shuffle on it serves both.
+    """
+    once = _spread(rows, [key]).repartition(key, "_spread").dropDuplicates()
+    return once.withColumn("_pk_rows", F.count(F.lit(1)).over(Window.partitionBy(key, "_spread"))).drop("_spread")
+
+
+def _flag(rows: DataFrame, keys: list[str], flagged: DataFrame, name: str) -> DataFrame:
+    """Mark rows whose keys are flagged. Null keys match nothing."""
+    return _spread(rows, keys).join(flagged.select(*keys, F.lit(0).cast("long").alias("_spread"), F.lit(True).alias(name)),
                        [*keys, "_spread"], "left").drop("_spread")
 
 
 def first_broken_rule(table: str, rows: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
-    """Add ``_rule``: the first declared rule a (de-duplicated) row breaks, or null."""
+    """Collapse identical copies and add ``_rule``: the first declared rule a row breaks, or null."""
     checks: list[tuple[Column, str]] = []
     key = PRIMARY_KEYS.get(table)
+    rows = _distinct_rows(rows, key) if key else rows.dropDuplicates()
     if key:
-        shared = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        rows = _flag(rows, [key], shared, "_pk_shared")
-        checks += [(F.col(key).isNull(), "primary_key"), (F.col("_pk_shared").isNotNull(), "primary_key")]
+        checks.append((F.col(key).isNull() | (F.col("_pk_rows") > 1), "primary_key"))
     checks += [(r.bad, r.label) for r in row_rules(table)]
     for i, (t, rule, cols) in enumerate(UNIQUE_RULES):
         if t == table:
@@ -76,7 +88,7 @@ def clean_and_load(db: Tables, output: str | None = None) -> DataFrame:
     for table in TABLES:
         # Judged once and stored, because the kept rows, the bad rows and the counts all need it.
         judging = f"{run}/judged/{table}"
-        first_broken_rule(table, db[table].dropDuplicates(), kept).write.parquet(judging)
+        first_broken_rule(table, db[table], kept).write.parquet(judging)
         judged = spark.read.schema(_judged_schema(table)).parquet(judging)
         judged.filter(F.col("_rule").isNull()).drop("_rule").write.parquet(table_path(f"{run}/clean", table))
         (judged.filter(F.col("_rule").isNotNull())

@@ -11,7 +11,7 @@ from staylake.schema import TABLES
 from staylake.sources import Tables
 from staylake.sources.storage import append_rows
 from staylake.sources.tables import table_path
-from tests.builders import db_of, food, hotel
+from tests.builders import db_of, food, hotel, stay
 from tests.conftest import data_dir
 
 
@@ -30,6 +30,15 @@ def test_clean_tables_pass_all_checks(spark, scratch_dir):
     assert all(r.rows_in == r.rows_kept for r in again) and cleaning.quarantined(spark, scratch_dir).count() == 0
 
 
+def test_copies_and_shared_keys_are_found_in_one_shuffle(spark, capsys):
+    orders = [food(1, 1, 5, None), food(1, 1, 5, None), food(2, 1, 5, None), food(2, 1, 6, None), food(None, 1, 5, None)]
+    db = db_of(spark, food_order=orders, reservation=[stay(1, 1, "2026-01-01", "2026-01-02")])
+    judged = cleaning.first_broken_rule("food_order", db.food_order, {"reservation": db.reservation})
+    assert sorted((r.order_id or 0, r._rule) for r in judged.collect()) == [(0, "primary_key"), (1, None), (2, "primary_key"), (2, "primary_key")]
+    judged.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("hashpartitioning(order_id") == 1
+
+
 def test_clean_and_load_rerun_is_stable(spark, scratch_dir):
     db = Tables.read(spark, data_dir("sf0.001"))
     first = sorted(cleaning.clean_and_load(db, output=scratch_dir).collect())
