@@ -1,17 +1,17 @@
 """Session settings sized for the hotel jobs.
 
 These are the settings to start a session with. In a running one, reading stored
-tables lowers the size up to which shuffle partitions are merged. Shuffle partitions are sized so that each holds roughly
+tables lowers the size of splits and that up to which shuffle partitions are merged. Shuffle partitions are sized so that each holds roughly
 ``target_partition_bytes`` of shuffled data, adaptive execution coalesces
 small partitions and splits skewed ones (a guest or room holding a large share
-of rows), and Parquet splits match the partition size.
+of rows), and a task reads at most ``SPLIT_BYTES`` of a table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from staylake.sources.tables import PARTITION_BYTES, PARTITION_SETTING
+from staylake.sources.tables import PARTITION_BYTES, PARTITION_SETTING, SPLIT_BYTES, SPLIT_SETTING
 
 MB = 1 << 20
 
@@ -25,7 +25,7 @@ def recommended_settings(total_cores: int, shuffle_bytes: int = 0, target_partit
         PARTITION_SETTING: str(PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        SPLIT_SETTING: str(SPLIT_BYTES),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

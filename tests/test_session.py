@@ -4,7 +4,7 @@ import pytest
 
 from staylake.session import MB, recommended_settings
 from staylake.sources import Tables
-from staylake.sources.tables import PARTITION_BYTES, PARTITION_SETTING
+from staylake.sources.tables import PARTITION_BYTES, PARTITION_SETTING, SPLIT_BYTES, SPLIT_SETTING
 
 
 def test_partitions_follow_cores_then_volume():
@@ -22,3 +22,12 @@ def test_stored_tables_are_shuffled_in_small_partitions(spark, before, after):
         session.conf.set(PARTITION_SETTING, before)
     Tables.read(session, "/nowhere")
     assert session.conf.get(PARTITION_SETTING) == str(after)
+
+
+@pytest.mark.parametrize(("before", "after"), [(None, SPLIT_BYTES), ("1g", SPLIT_BYTES), ("2m", "2m")])
+def test_stored_tables_are_read_in_small_splits(spark, before, after):
+    session = spark.newSession()
+    if before:
+        session.conf.set(SPLIT_SETTING, before)
+    Tables.read(session, "/nowhere")
+    assert session.conf.get(SPLIT_SETTING) == str(after)
