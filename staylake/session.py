@@ -1,7 +1,8 @@
 """Session settings sized for the hotel jobs.
 
 These are the settings to start a session with. In a running one, reading stored
-tables lowers the size of splits and that up to which shuffle partitions are merged. Shuffle partitions are sized so that each holds roughly
+tables lowers the size of splits and that up to which shuffle partitions are merged,
+and raises the number of partitions with the size of the tables. Shuffle partitions are sized so that each holds roughly
 ``target_partition_bytes`` of shuffled data, adaptive execution coalesces
 small partitions and splits skewed ones (a guest or room holding a large share
 of rows), and a task reads at most ``SPLIT_BYTES`` of a table.

@@ -22,6 +22,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file or of all files in a folder; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names in a folder, sorted; none if it does not exist."""
     fs, p = _fs_path(spark, folder)
