@@ -7,6 +7,7 @@ import re
 from array import array
 from functools import cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: A blank after white space: such gaps are encoded as a whole.
@@ -16,6 +17,9 @@ _EDGE = re.compile(r"(?<=\S)(?= )")
 #: Places around punctuation and single line ends next to a word. No token spans them either.
 _WORD_END = re.compile(r"(?<=[^\W\d_])(?=[,.;:!?\n])|(?<=\S\n)(?=[^\W\d_])")
 
+#: Words that are encoded in one string.
+JOINED = 100
+
 
 class _Known(dict):
     """Ids by piece, encoded when first asked for; once `limit` pieces are known, later ones are not remembered.
@@ -39,6 +43,35 @@ class _Known(dict):
         return ids
 
 
+class _Words:
+    """Encodes many words at once, in half the time that one call for each takes.
+
+    The words are joined by blanks, and the ids are cut apart where a token begins with a blank or ends a word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._encode = tokenizer.encode_batch_fast
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._last = bool(suffix)
+        self._marks = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._marks[[number for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
+                     if (token.endswith(suffix) if suffix else token.startswith("\u0120"))]] = True
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        """Words of letters with the ids each has after a blank; words that can't be told apart are left out."""
+        known = {}
+        parts = [words[first : first + JOINED] for first in range(0, len(words), JOINED)]
+        for part, found in zip(parts, self._encode([" " + " ".join(part) for part in parts], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            marked = np.flatnonzero(self._marks[ids])
+            # Every word has a mark at least, so with as many marks as words each has one.
+            if len(marked) == len(part):
+                ends = 4 * (marked + 1 if self._last else np.append(marked[1:], len(ids)))
+                data, ends = ids.tobytes(), ends.tolist()
+                known.update(zip(part, [data[start:end] for start, end in zip([0, *ends], ends, strict=False)], strict=True))
+        return known
+
+
 class Encoder:
     """Encodes texts with a tokenizer file.
 
@@ -53,8 +86,10 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = special_as_text
+        self._remembered = remembered
         self._first = _Known(self._tokenizer, "", remembered // 10)
         self._later = _Known(self._tokenizer, " ", remembered, self._first)
+        self._words = _Words(self._tokenizer)
 
     @property
     def size(self) -> int:
@@ -66,7 +101,16 @@ class Encoder:
         if _WIDE_GAP.search(text):
             return b"".join([self._first[piece] for piece in _EDGE.split(text)])
         first, *later = text.split(" ")
-        return self._first[first] + b"".join(map(self._later.__getitem__, later))
+        known = self._later
+        found = list(map(known.get, later))
+        if None in found:
+            unknown = [k for k, ids in enumerate(found) if ids is None]
+            words = self._words.encode(list({later[k] for k in unknown if later[k].isalpha()}))
+            if len(known) < self._remembered:
+                known.update(words)
+            for k in unknown:
+                found[k] = words.get(later[k]) or known[later[k]]
+        return self._first[first] + b"".join(found)
 
 
 @cache

@@ -65,6 +65,17 @@ def test_pieces_give_the_ids_of_the_whole_text(name, rows):
             assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_together(name, monkeypatch):
+    """Made-up words, of which none is known yet."""
+    text = "start " + " ".join(f"{a}{b}ürst" for a in "abcdefghijklmnop" for b in "QRSTUVWXYZ")
+    own, calls = Encoder(tokenizer(name)), []
+    monkeypatch.setattr(own._later, "_encode", lambda piece, **_: calls.append(piece))
+    plain = Tokenizer.from_file(tokenizer(name))
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert not calls
+
+
 def test_best_fit_uses_the_tightest_bin():
     assert sharding.best_fit_decreasing(np.array([6, 5, 4, 3, 2]), 10).tolist() == [0, 1, 0, 1, 1]
     assert packing.best_fit(np.array([6, 5, 4, 3, 2]), 10).tolist() == [0, 1, 0, 1, 1]
