@@ -15,7 +15,7 @@ _WIDE_GAP = re.compile(r"\s ")
 #: A place between a visible character and a blank.
 _EDGE = re.compile(r"(?<=\S)(?= )")
 #: Places around punctuation and single line ends next to a word. No token spans them either.
-_WORD_END = re.compile(r"(?<=[^\W\d_])(?=[,.;:!?\n])|(?<=\S\n)(?=[^\W\d_])")
+_WORD_END = re.compile(r"(?<=[^\W\d_])(?=[,.;:!?\n#*$%&])|(?<=\S\n)(?=[^\W\d_])")
 
 #: Words that are encoded in one string.
 JOINED = 100
@@ -38,37 +38,47 @@ class _Known(dict):
             ids = self[word] + b"".join([self._rest[part] for part in rest])
         else:
             ids = array("I", self._encode(self._before + piece, add_special_tokens=False).ids).tobytes()
-        if len(self) < self._limit:
+        if self.has_room():
             self[piece] = ids
         return ids
 
+    def has_room(self, share: int = 1) -> bool:
+        """Whether fewer pieces are known than the limit, or than that share of it."""
+        return len(self) * share < self._limit
+
 
 class _Words:
     """Encodes many words at once, in half the time that one call for each takes.
 
-    The words are joined by blanks, and the ids are cut apart where a token begins with a blank or ends a word.
+    The words are joined by `gap`, a blank or a line end, and the ids are cut apart where a token begins with a blank, is a
+    line end, or ends a word. A blank belongs to the word after it, a line end does not.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._encode = tokenizer.encode_batch_fast
+    def __init__(self, tokenizer: Tokenizer, gap: str):
+        self._encode, self._gap = tokenizer.encode_batch_fast, gap
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-        self._last = bool(suffix)
+        self._last, self._skipped = bool(suffix), int(gap == "\n")
         self._marks = np.zeros(tokenizer.get_vocab_size(), bool)
         self._marks[[number for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
-                     if (token.endswith(suffix) if suffix else token.startswith("\u0120"))]] = True
+                     if (token.endswith(suffix) if suffix else token == "\u010a" if self._skipped else token.startswith("\u0120"))]] = True
 
     def encode(self, words: list[str]) -> dict[str, bytes]:
-        """Words of letters with the ids each has after a blank; words that can't be told apart are left out."""
+        """Words of letters with the ids each has after a gap; words that can't be told apart are left out."""
         known = {}
         parts = [words[first : first + JOINED] for first in range(0, len(words), JOINED)]
-        for part, found in zip(parts, self._encode([" " + " ".join(part) for part in parts], add_special_tokens=False), strict=True):
+        texts = [self._gap + self._gap.join(part) for part in parts]
+        for part, found in zip(parts, self._encode(texts, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "<u4")
             marked = np.flatnonzero(self._marks[ids])
             # Every word has a mark at least, so with as many marks as words each has one.
             if len(marked) == len(part):
-                ends = 4 * (marked + 1 if self._last else np.append(marked[1:], len(ids)))
-                data, ends = ids.tobytes(), ends.tolist()
-                known.update(zip(part, [data[start:end] for start, end in zip([0, *ends], ends, strict=False)], strict=True))
+                if self._last:
+                    ends = 4 * (marked + 1)
+                    starts = np.append(0, ends[:-1])
+                else:
+                    starts, ends = 4 * (marked + self._skipped), 4 * np.append(marked[1:], len(ids))
+                data = ids.tobytes()
+                known.update(zip(part, [data[i:j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)], strict=True))
         return known
 
 
@@ -82,14 +92,13 @@ class Encoder:
     `special_as_text` it is read as the characters it is written with, so that no text can end a document.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000, special_as_text: bool = False):
+    def __init__(self, path: str, remembered: int = 1_000_000, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = special_as_text
-        self._remembered = remembered
         self._first = _Known(self._tokenizer, "", remembered // 10)
         self._later = _Known(self._tokenizer, " ", remembered, self._first)
-        self._words = _Words(self._tokenizer)
+        self._words, self._line_words = _Words(self._tokenizer, " "), _Words(self._tokenizer, "\n")
 
     @property
     def size(self) -> int:
@@ -105,13 +114,31 @@ class Encoder:
         found = list(map(known.get, later))
         if None in found:
             unknown = [k for k, ids in enumerate(found) if ids is None]
-            words = self._words.encode(list({later[k] for k in unknown if later[k].isalpha()}))
-            if len(known) < self._remembered:
-                known.update(words)
-            for k in unknown:
-                found[k] = words.get(later[k]) or known[later[k]]
+            for k, ids in zip(unknown, self._encode_new([later[k] for k in unknown]), strict=True):
+                found[k] = ids
         return self._first[first] + b"".join(found)
 
+    def _encode_new(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that follow a blank, each put together from a word and what comes after it."""
+        known, first = self._later, self._first
+        split = [[piece] if piece.isalpha() else _WORD_END.split(piece) for piece in pieces]
+        new = self._words.encode([word for word in {parts[0] for parts in split} if word.isalpha() and word not in known])
+        rest = {part for parts in split if len(parts) > 1 for part in parts[1:]}
+        new_rest = self._line_words.encode([part for part in rest if part.isalpha() and part not in first])
+        for words, more in ((known, new), (first, new_rest)):
+            if words.has_room():
+                words.update(more)
+        found = []
+        for piece, (word, *others) in zip(pieces, split, strict=True):
+            ids = new.get(word) or known[word]
+            if others:
+                ids += b"".join([new_rest.get(part) or first[part] for part in others])
+                # Only the words themselves take the second half of the room.
+                if known.has_room(2):
+                    known[piece] = ids
+            found.append(ids)
+        return found
+
 
 @cache
 def encoder(path: str) -> Encoder:

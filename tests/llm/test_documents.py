@@ -76,6 +76,20 @@ def test_new_words_are_encoded_together(name, monkeypatch):
     assert not calls
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_beside_marks_and_line_ends_are_encoded_together(name, monkeypatch):
+    """Made-up words, of which none is known yet."""
+    words = [f"{a}{b}ürst" for a in "abcdefghijklmnop" for b in "QRSTUVWXYZ"]
+    text = "start " + " ".join(f"{a}{mark}\n{b}&" for a, b, mark in zip(words[::2], words[1::2], ".,;:" * 20, strict=True))
+    own, calls = Encoder(tokenizer(name)), []
+    for known in (own._later, own._first):
+        single = known._encode
+        monkeypatch.setattr(known, "_encode", lambda piece, single=single, **how: calls.append(piece) or single(piece, **how))
+    plain = Tokenizer.from_file(tokenizer(name))
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert not [piece for piece in calls if "ürst" in piece]
+
+
 def test_best_fit_uses_the_tightest_bin():
     assert sharding.best_fit_decreasing(np.array([6, 5, 4, 3, 2]), 10).tolist() == [0, 1, 0, 1, 1]
     assert packing.best_fit(np.array([6, 5, 4, 3, 2]), 10).tolist() == [0, 1, 0, 1, 1]
