@@ -21,6 +21,8 @@ from staylake.llm.tokens import Encoder, encoder
 from staylake.sources.storage import freeze
 
 ROUND_SHRINKS_BY = 8
+#: Words that a worker knows at a time where memory is short.
+FEW_WORDS = 50_000
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -106,10 +108,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
 
     Returns doc_id, piece (from 0), start (ids of the document before the piece), length, ids_crc32 (of the ids as
     little-endian unsigned 32-bit integers) and ids (those bytes). Null reads as the empty text. Without `keep_encoder`,
-    workers forget the words they know after each task, which takes more time and leaves later jobs more memory.
+    workers know fewer words at a time and forget them after each task, which takes more time and less memory.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer) if keep_encoder else Encoder(tokenizer)
+        ids_of = encoder(tokenizer) if keep_encoder else Encoder(tokenizer, remembered=FEW_WORDS)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
